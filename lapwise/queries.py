@@ -8,10 +8,20 @@ Each function takes a session and the folder holding ``lap_timing``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapwise.keys import LAP, RUN, SEASON
+from lapwise.operators import evaluation as ev
 from lapwise.operators import features as feat
 from lapwise.operators import ingest
+from lapwise.operators import models as M
 from lapwise.operators import pit_loss as pl
+from lapwise.operators import summaries as summ
+from lapwise.plans import bootstrap as boot
+from lapwise.plans import candidates as cand
+from lapwise.plans import ranking as rank
+from lapwise.plans import scoring
+from lapwise.session import ensure_checkpoint_dir
 from lapwise.sources.tables import Tables
 
 
@@ -144,3 +154,256 @@ def resolve_pit_loss(spark: SparkSession, root: str) -> DataFrame:
 
 def pit_loss_by_season(spark: SparkSession, root: str) -> DataFrame:
     return pl.pit_loss_by_season(pl.estimate_pit_loss(_ingested_no_weather(spark, root)))
+
+
+# Summaries -------------------------------------------------------------------
+
+
+def stint_summary(spark: SparkSession, root: str) -> DataFrame:
+    return summ.stint_summary(features_of(spark, root))
+
+
+def stop_count_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return summ.stop_count_distribution(summ.stint_summary(features_of(spark, root)))
+
+
+def season_summary(spark: SparkSession, root: str) -> DataFrame:
+    return summ.season_summary(features_of(spark, root))
+
+
+def run_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return summ.run_catalog(features_of(spark, root))
+
+
+def available_compounds(spark: SparkSession, root: str) -> DataFrame:
+    return summ.available_compounds(features_of(spark, root))
+
+
+# Models and evaluation -------------------------------------------------------
+
+def features_cut(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table written once to the shared checkpoint folder.
+
+    Jobs that read the features several times (fits, scoring, plans) read this
+    copy instead of re-running ingestion, and a lost executor only costs the
+    tasks after the cut.
+    """
+    ensure_checkpoint_dir(spark)
+    return features_of(spark, root).checkpoint()
+
+
+def _holdout(spark: SparkSession, root: str):
+    features = features_cut(spark, root)
+    model = M.materialise(M.fit_ridge(M.training_laps(features)))
+    return features, model
+
+
+def fit_ridge_holdout(spark: SparkSession, root: str) -> DataFrame:
+    _, model = _holdout(spark, root)
+    return model.weights
+
+
+def fit_ridge_iterative(spark: SparkSession, root: str) -> DataFrame:
+    features = features_cut(spark, root)
+    return M.fit_ridge(M.training_laps(features), iterative=True).weights
+
+
+def fill_values(spark: SparkSession, root: str) -> DataFrame:
+    train = M.training_laps(features_of(spark, root))
+    return M.fill_values_long(M.fill_table(train, SEASON), SEASON)
+
+
+def approx_fill_values(spark: SparkSession, root: str) -> DataFrame:
+    train = M.training_laps(features_of(spark, root))
+    fills = M.approx_fill_table(train, SEASON)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("input"), F.col(f"fill_{c}").alias("numeric_fill")) for c in M.NUMERIC_INPUTS
+    ]))
+    return fills.select(*SEASON, rows.alias("_r")).select(*SEASON, "_r.*")
+
+
+def category_levels(spark: SparkSession, root: str) -> DataFrame:
+    train = M.training_laps(features_of(spark, root))
+    fills = M.fill_table(train, SEASON)
+    return M.category_levels(M.filled(train, fills, SEASON), SEASON)
+
+
+def holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
+    features, model = _holdout(spark, root)
+    return M.predict(model, M.test_laps(features), "ridge").select(*M.PREDICTION_COLUMNS)
+
+
+def predict_holdout_laps(spark: SparkSession, root: str) -> DataFrame:
+    return holdout_predictions(spark, root)
+
+
+def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return ev.holdout_metrics(holdout_predictions(spark, root))
+
+
+def evaluate_holdout(spark: SparkSession, root: str) -> DataFrame:
+    return ev.error_by_group(holdout_predictions(spark, root))
+
+
+def residual_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return ev.residual_histogram(holdout_predictions(spark, root))
+
+
+def residual_density(spark: SparkSession, root: str) -> DataFrame:
+    return ev.residual_density(holdout_predictions(spark, root))
+
+
+def pred_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    return ev.pred_vs_actual(holdout_predictions(spark, root))
+
+
+def rolling_splits(spark: SparkSession, root: str) -> DataFrame:
+    return ev.rolling_splits(features_of(spark, root))
+
+
+def rolling_backtest_ridge(spark: SparkSession, root: str) -> DataFrame:
+    return ev.rolling_backtest_ridge(features_cut(spark, root))
+
+
+def lap_trace(spark: SparkSession, root: str) -> DataFrame:
+    features, model = _holdout(spark, root)
+    pred = M.predict(model, features, "ridge")
+    return pred.select(
+        *LAP, F.col("lap_time_s").alias("actual_s"), F.col("pred").alias("predicted_s"), "is_pit_lap", "is_safety_car")
+
+
+# Plans -------------------------------------------------------------------------
+
+def _plan_inputs(spark: SparkSession, root: str):
+    """Cut features, the ridge model and the run table with compounds."""
+    features, model = _holdout(spark, root)
+    catalog = summ.run_catalog(features)
+    compounds = summ.available_compounds(features)
+    runs = catalog.join(compounds, RUN, "inner")
+    return features, model, catalog, runs
+
+
+def _candidates(spark: SparkSession, runs: DataFrame) -> DataFrame:
+    return cand.candidate_plans(runs, partitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def ridge_scorer(model: M.RidgeModel):
+    table = model.table
+
+    def score(df: DataFrame) -> DataFrame:
+        return model.score(df, table).withColumn("pred_s", F.col("pred_delta") + F.col("race_median_s"))
+
+    return score
+
+
+def candidate_plans(spark: SparkSession, root: str) -> DataFrame:
+    features = features_cut(spark, root)
+    runs = summ.run_catalog(features).join(summ.available_compounds(features), RUN, "inner")
+    return _candidates(spark, runs)
+
+
+def custom_plans(spark: SparkSession, root: str) -> DataFrame:
+    return cand.custom_plans(Tables(spark, root).requests)
+
+
+def plan_laps(spark: SparkSession, root: str) -> DataFrame:
+    features = features_cut(spark, root)
+    runs = summ.run_catalog(features).join(summ.available_compounds(features), RUN, "inner")
+    return scoring.plan_laps(_candidates(spark, runs), features)
+
+
+def _stop_costs_from(spark: SparkSession, root: str) -> DataFrame:
+    return stop_costs(spark, root)
+
+
+def plan_totals_of(spark: SparkSession, root: str) -> DataFrame:
+    features, model, _, runs = _plan_inputs(spark, root)
+    plans = _candidates(spark, runs)
+    return scoring.plan_totals(plans, features, ridge_scorer(model), _stop_costs_from(spark, root), ["strategy"])
+
+
+def plan_totals(spark: SparkSession, root: str) -> DataFrame:
+    return plan_totals_of(spark, root).select(
+        *RUN, "stints", "strategy", "total_time_s", "pit_loss_s", "stops", "laps_scored")
+
+
+def _top(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return rank.top_plans(plan_totals_of(spark, root), n).checkpoint()
+
+
+def top_plans(spark: SparkSession, root: str) -> DataFrame:
+    return _top(spark, root, 10)
+
+
+def rank_tyre_plans(spark: SparkSession, root: str) -> DataFrame:
+    return _top(spark, root, 10)
+
+
+def best_plan(spark: SparkSession, root: str) -> DataFrame:
+    return rank.best_plan(_top(spark, root, 1))
+
+
+def plan_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return rank.plan_leaderboard(_top(spark, root, 15))
+
+
+def ranking_insights(spark: SparkSession, root: str) -> DataFrame:
+    return rank.ranking_insights(_top(spark, root, 10))
+
+
+def stint_shares(spark: SparkSession, root: str) -> DataFrame:
+    features = features_cut(spark, root)
+    return rank.stint_shares(_top(spark, root, 10), summ.run_catalog(features))
+
+
+def plan_intervals_fixed(spark: SparkSession, root: str) -> DataFrame:
+    totals = plan_totals_of(spark, root)
+    return boot.fixed_intervals(totals)
+
+
+def custom_plan_totals(spark: SparkSession, root: str) -> DataFrame:
+    features, model = _holdout(spark, root)
+    parsed = cand.custom_plans(Tables(spark, root).requests).filter("valid")
+    totals = scoring.plan_totals(parsed.select("request_id", *RUN, "stints"), features, ridge_scorer(model),
+                                 _stop_costs_from(spark, root), ["request_id"])
+    return totals.select("request_id", "total_time_s", "pit_loss_s", "stops", "laps_scored")
+
+
+def run_case_report(spark: SparkSession, root: str) -> DataFrame:
+    features, model = _holdout(spark, root)
+    ingested = _ingested_no_weather(spark, root)
+    summary = pl.estimate_pit_loss(ingested)
+    best = rank.best_plan(_top(spark, root, 1))
+    return rank.run_case_report(features, M.predict(model, features, "ridge"), summary, best)
+
+
+# Bootstrap ---------------------------------------------------------------------
+
+def residual_pools(spark: SparkSession, root: str) -> DataFrame:
+    return boot.residual_pools(holdout_predictions(spark, root))
+
+
+def shortlist_intervals(spark: SparkSession, root: str, n: int = boot.DEFAULT_REPLICATES, top_n: int = 10) -> DataFrame:
+    """Bootstrap intervals for each run's shortlist of fastest plans.
+
+    Residual pools come from the holdout predictions; stop costs are drawn
+    around each race's resolved centre. The shortlist is the plan ranking's
+    top ``top_n``: a plan outside it can in principle have a better mean under
+    noise, because pool means differ by compound.
+    """
+    features, model = _holdout(spark, root)
+    ensure_checkpoint_dir(spark)
+    pred = M.predict(model, M.test_laps(features), "ridge")
+    pools = boot.residual_pools(pred).checkpoint()
+    costs = stop_costs(spark, root)
+    runs = summ.run_catalog(features).join(summ.available_compounds(features), RUN, "inner")
+    totals = scoring.plan_totals(_candidates(spark, runs), features, ridge_scorer(model), costs, ["strategy"])
+    top = rank.top_plans(totals, top_n).checkpoint()
+    short = totals.join(top.select(*RUN, "stints"), RUN + ["stints"], "left_semi")
+    laps = scoring.plan_laps(top.select(*RUN, "stints"), features)
+    return boot.plan_intervals(short, laps, pools, costs, n=n)
+
+
+def simulate_plan_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return shortlist_intervals(spark, root)
