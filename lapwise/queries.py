@@ -407,3 +407,29 @@ def shortlist_intervals(spark: SparkSession, root: str, n: int = boot.DEFAULT_RE
 
 def simulate_plan_intervals(spark: SparkSession, root: str) -> DataFrame:
     return shortlist_intervals(spark, root)
+
+
+def _planned_laps(spark: SparkSession, root: str):
+    """Candidate plans laid over their runs' laps, with the run table and features."""
+    features = features_cut(spark, root)
+    runs = summ.run_catalog(features).join(summ.available_compounds(features), RUN, "inner")
+    plans = _candidates(spark, runs)
+    return features, plans, scoring.plan_laps(plans, features)
+
+
+def resample_residuals(spark: SparkSession, root: str, n: int = boot.DEFAULT_REPLICATES) -> DataFrame:
+    pools = residual_pools(spark, root)
+    _, _, laps = _planned_laps(spark, root)
+    return boot.resample_residuals(laps, pools, n=n)
+
+
+def gaussian_lap_noise(spark: SparkSession, root: str, sigma: float = 1.0,
+                       n: int = boot.DEFAULT_REPLICATES) -> DataFrame:
+    _, _, laps = _planned_laps(spark, root)
+    return boot.gaussian_lap_noise(laps, sigma, n=n)
+
+
+def pit_loss_draws(spark: SparkSession, root: str, n: int = boot.DEFAULT_REPLICATES,
+                   mode: str = "sample") -> DataFrame:
+    _, plans, _ = _planned_laps(spark, root)
+    return boot.pit_loss_draws(plans, stop_costs(spark, root), n=n, mode=mode)

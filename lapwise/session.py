@@ -7,15 +7,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "lapwise") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "lapwise",
+                  warehouse: str | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     On a cluster pass the cluster's master and size ``shuffle_partitions`` so a
     shuffle partition holds roughly 128-256 MB; adaptive execution then
     coalesces small partitions and splits skewed ones at run time.
+    ``warehouse`` sets the folder for stored tables when given.
     """
+    builder = SparkSession.builder
+    if warehouse:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -6,9 +7,17 @@ from lapwise.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[8]", shuffle_partitions=8, app_name="lapwise-tests")
+def scratch():
+    return tempfile.mkdtemp(prefix="lapwise-tests-")
+
+
+@pytest.fixture(scope="session")
+def spark(scratch):
+    session = build_session("local[8]", shuffle_partitions=8, app_name="lapwise-tests",
+                            warehouse=os.path.join(scratch, "warehouse"))
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
 
