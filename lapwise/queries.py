@@ -21,8 +21,10 @@ from lapwise.plans import bootstrap as boot
 from lapwise.plans import candidates as cand
 from lapwise.plans import ranking as rank
 from lapwise.plans import scoring
-from lapwise.session import ensure_checkpoint_dir
+from lapwise.session import ensure_checkpoint_dir, new_output_dir
+from lapwise.sources.storage import read_race_slices
 from lapwise.sources.tables import Tables
+from lapwise.streaming import laps as stream
 
 
 def _ingested(spark: SparkSession, root: str) -> DataFrame:
@@ -433,3 +435,43 @@ def pit_loss_draws(spark: SparkSession, root: str, n: int = boot.DEFAULT_REPLICA
                    mode: str = "sample") -> DataFrame:
     _, plans, _ = _planned_laps(spark, root)
     return boot.pit_loss_draws(plans, stop_costs(spark, root), n=n, mode=mode)
+
+
+# Streaming -----------------------------------------------------------------------
+
+def _run_stream(spark: SparkSession, root: str, name: str, derived_for) -> str:
+    """Stream the whole lap feed of ``root`` into a fresh work folder; returns the folder."""
+    work = new_output_dir(spark, name)
+    derived = derived_for(Tables(spark, root), work)
+    stream.run_to_end(stream.run_lap_stream(spark, stream.table_glob(root, "lap_timing"), work, derived))
+    return work
+
+
+def lap_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    work = _run_stream(spark, root, "lap_stream_upsert", lambda t, w: [])
+    return stream.LapStore(spark, f"{work}/laps").read()
+
+
+def stream_ingest_races(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    schema = ingest.ingest_race_laps(t.laps, t.calendar, t.weather).schema
+    work = _run_stream(spark, root, "stream_ingest_races",
+                       lambda t, w: [stream.ingested_slices(t.calendar, t.weather, f"{w}/ingested")])
+    return read_race_slices(spark, f"{work}/ingested", schema)
+
+
+def stream_race_pace(spark: SparkSession, root: str) -> DataFrame:
+    work = _run_stream(spark, root, "stream_race_pace", lambda t, w: [stream.pace_slices(t.calendar, f"{w}/pace")])
+    return read_race_slices(spark, f"{work}/pace", stream.PACE_SCHEMA, marker="clean_laps")
+
+
+def stream_pit_stop_pairs(spark: SparkSession, root: str) -> DataFrame:
+    work = _run_stream(spark, root, "stream_pit_stop_pairs",
+                       lambda t, w: [stream.pair_slices(t.calendar, f"{w}/pairs")])
+    return read_race_slices(spark, f"{work}/pairs", stream.PAIR_SCHEMA)
+
+
+def stream_lap_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    work = _run_stream(spark, root, "stream_lap_quarantine",
+                       lambda t, w: [stream.routed_slices(t.calendar, f"{w}/accepted", f"{w}/quarantine")])
+    return read_race_slices(spark, f"{work}/quarantine", stream.QUARANTINE_SCHEMA)
