@@ -315,6 +315,17 @@ def materialise(model: RidgeModel) -> RidgeModel:
     return RidgeModel(model.group, model.fills.checkpoint(), model.weights.checkpoint())
 
 
+def save_ridge(model: RidgeModel, path: str) -> None:
+    """Store a ridge model as Parquet: fill values (which also fix the groups) and weights."""
+    model.fills.write.mode("overwrite").parquet(f"{path}/fills")
+    model.weights.write.mode("overwrite").parquet(f"{path}/weights")
+
+
+def load_ridge(spark, path: str, group: list[str] = SEASON) -> RidgeModel:
+    """A stored ridge model, ready to score."""
+    return RidgeModel(group, spark.read.parquet(f"{path}/fills"), spark.read.parquet(f"{path}/weights"))
+
+
 def predict(model: RidgeModel, laps: DataFrame, name: str = "ridge") -> DataFrame:
     """Predicted lap time (model output + race median) and residual = prediction - actual."""
     scored = model.score(laps)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.keys import LAP, RUN, SEASON
+from lapwise.operators import boosted
 from lapwise.operators import evaluation as ev
 from lapwise.operators import features as feat
 from lapwise.operators import ingest
@@ -22,6 +23,7 @@ from lapwise.plans import candidates as cand
 from lapwise.plans import ranking as rank
 from lapwise.plans import scoring
 from lapwise.session import ensure_checkpoint_dir, new_output_dir
+from lapwise.sources import storage
 from lapwise.sources.storage import read_race_slices
 from lapwise.sources.tables import Tables
 from lapwise.streaming import laps as stream
@@ -475,3 +477,74 @@ def stream_lap_quarantine(spark: SparkSession, root: str) -> DataFrame:
     work = _run_stream(spark, root, "stream_lap_quarantine",
                        lambda t, w: [stream.routed_slices(t.calendar, f"{w}/accepted", f"{w}/quarantine")])
     return read_race_slices(spark, f"{work}/quarantine", stream.QUARANTINE_SCHEMA)
+
+
+# Boosted trees and model storage ---------------------------------------------------
+
+def _boosted_holdout(spark: SparkSession, root: str, max_iter: int = boosted.MAX_ITER):
+    features = features_cut(spark, root)
+    return features, boosted.fit_boosted(M.training_laps(features), SEASON, max_iter)
+
+
+def predict_boosted_holdout(spark: SparkSession, root: str) -> DataFrame:
+    features, model = _boosted_holdout(spark, root)
+    return boosted.predict(model, M.test_laps(features)).select(*M.PREDICTION_COLUMNS)
+
+
+def _both_predictions(spark: SparkSession, root: str):
+    features, ridge = _holdout(spark, root)
+    _, trees = _boosted_holdout(spark, root)
+    test = M.test_laps(features)
+    ridge_pred = M.predict(ridge, test, "ridge").select(*M.PREDICTION_COLUMNS)
+    tree_pred = boosted.predict(trees, test).select(*M.PREDICTION_COLUMNS)
+    return ridge, trees, ridge_pred.unionByName(tree_pred)
+
+
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout errors of ridge and boosted trees side by side, ranked by MAE per series-season."""
+    _, _, pred = _both_predictions(spark, root)
+    return ev.compare_models(pred)
+
+
+def train_lap_models(spark: SparkSession, root: str) -> DataFrame:
+    """Fit both models, store them with their holdout metrics; returns the stored metrics.
+
+    The ridge model is stored as its fill values and weights, the boosted
+    model as one MLlib pipeline per series-season, and the metrics as JSON
+    lines per series and season, all under a fresh folder of the shared
+    storage named in ``model_path``.
+    """
+    out = new_output_dir(spark, "lap_models")
+    ridge, trees, pred = _both_predictions(spark, root)
+    M.save_ridge(ridge, f"{out}/ridge")
+    trees.save(f"{out}/boosted")
+    metrics = ev.holdout_metrics(pred)
+    storage.write_json(metrics, f"{out}/metrics", SEASON)
+    stored = spark.read.schema(metrics.schema).json(f"{out}/metrics").select(*metrics.columns)
+    return stored.withColumn("model_path", F.concat(F.lit(out + "/"), F.col("model")))
+
+
+def rolling_backtest_boosted(spark: SparkSession, root: str, max_iter: int = boosted.MAX_ITER) -> DataFrame:
+    """Refit the boosted-tree pipeline per backtest fold of every series-season; errors per fold."""
+    features = features_cut(spark, root)
+    folds = ev.rolling_splits(features)
+    group = SEASON + ["fold_end"]
+    model = boosted.fit_boosted(ev.fold_laps(features, folds, "train"), group, max_iter)
+    pred = boosted.predict(model, ev.fold_laps(features, folds, "test"))
+    return ev.fold_metrics(pred, folds, group)
+
+
+def boosted_scorer(model: boosted.BoostedModel):
+    def score(df: DataFrame) -> DataFrame:
+        return model.score(df).withColumn("pred_s", F.col("pred_delta") + F.col("race_median_s"))
+
+    return score
+
+
+def simulate_boosted_plans(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The fastest ``n`` candidate plans per run, scored with the boosted-tree model."""
+    features, model = _boosted_holdout(spark, root)
+    runs = summ.run_catalog(features).join(summ.available_compounds(features), RUN, "inner")
+    totals = scoring.plan_totals(_candidates(spark, runs), features, boosted_scorer(model),
+                                 stop_costs(spark, root), ["strategy"])
+    return rank.top_plans(totals, n)
