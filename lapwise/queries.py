@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.keys import LAP, RUN, SEASON
+from lapwise.keys import LAP, RACE, RUN, SEASON
 from lapwise.operators import boosted
 from lapwise.operators import evaluation as ev
 from lapwise.operators import features as feat
@@ -45,8 +45,24 @@ def features_of(spark: SparkSession, root: str) -> DataFrame:
 
 # Ingestion -----------------------------------------------------------------
 
+def store_race_laps(spark: SparkSession, root: str, path: str | None = None) -> str:
+    """Ingest the lap feed of ``root`` and store it one partition per race; returns the folder.
+
+    Writing to an existing folder replaces only the races present in this run.
+    """
+    path = path or new_output_dir(spark, "race_laps")
+    storage.write_race_laps(_ingested(spark, root), path)
+    return path
+
+
+def _stored_schema(spark: SparkSession, root: str):
+    return _ingested(spark, root).schema
+
+
 def ingest_race_laps(spark: SparkSession, root: str) -> DataFrame:
-    return _ingested(spark, root)
+    """Ingested laps as stored per race, read back from storage."""
+    path = store_race_laps(spark, root)
+    return storage.read_partitioned(spark, path, _stored_schema(spark, root))
 
 
 def race_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -63,14 +79,26 @@ def lap_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_laps(spark: SparkSession, root: str) -> DataFrame:
+    """Laps set aside with their reason, stored apart from the accepted ingested laps."""
     t = Tables(spark, root)
-    return ingest.quarantine_invalid_laps(t.laps, t.calendar)
+    out = new_output_dir(spark, "lap_quarantine")
+    quarantined = ingest.quarantine_invalid_laps(t.laps, t.calendar)
+    storage.write_partitioned(quarantined, f"{out}/quarantined", SEASON)
+    accepted = ingest.ingest_without_weather(t.laps, t.calendar).join(quarantined.select(*LAP), LAP, "left_anti")
+    storage.write_partitioned(accepted, f"{out}/accepted", SEASON)
+    return storage.read_partitioned(spark, f"{out}/quarantined", quarantined.schema)
 
 
 # Features ------------------------------------------------------------------
 
 def build_lap_features(spark: SparkSession, root: str) -> DataFrame:
-    return features_of(spark, root)
+    """Features from the stored race laps, stored partitioned by series and season."""
+    schema = _stored_schema(spark, root)
+    stored = storage.read_race_laps(spark, store_race_laps(spark, root), schema)
+    features = feat.build_lap_features(stored)
+    path = new_output_dir(spark, "lap_features")
+    storage.write_features(features, path)
+    return storage.read_partitioned(spark, path, features.schema)
 
 
 def valid_laps(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +143,12 @@ def driver_relative_pace(spark: SparkSession, root: str) -> DataFrame:
 # Pit-stop cost ---------------------------------------------------------------
 
 def estimate_pit_loss(spark: SparkSession, root: str) -> DataFrame:
-    return pl.estimate_pit_loss(_ingested_no_weather(spark, root))
+    """Per-race stop-cost statistics from the stored raw laps, also written as one CSV file."""
+    schema = _stored_schema(spark, root)
+    stored = storage.read_race_laps(spark, store_race_laps(spark, root), schema)
+    summary = pl.estimate_pit_loss(stored).orderBy(*RACE)
+    storage.write_csv(summary, new_output_dir(spark, "pit_loss"), order=RACE)
+    return summary
 
 
 def driver_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +236,12 @@ def _holdout(spark: SparkSession, root: str):
 
 
 def fit_ridge_holdout(spark: SparkSession, root: str) -> DataFrame:
-    _, model = _holdout(spark, root)
+    """Ridge weights per series-season; the model, fill values and levels are stored as 'ridge'."""
+    features, model = _holdout(spark, root)
+    out = new_output_dir(spark, "lap_models") + "/ridge"
+    M.save_ridge(model, out)
+    train = M.training_laps(features)
+    M.category_levels(M.filled(train, model.fills, SEASON), SEASON).write.mode("overwrite").parquet(f"{out}/levels")
     return model.weights
 
 
@@ -242,11 +280,26 @@ def predict_holdout_laps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return ev.holdout_metrics(holdout_predictions(spark, root))
+    """Holdout errors per series-season with the round lists, also written as JSON per series and season."""
+    metrics = ev.holdout_metrics(holdout_predictions(spark, root))
+    storage.write_json(metrics, new_output_dir(spark, "holdout_metrics"), SEASON)
+    return metrics
 
 
 def evaluate_holdout(spark: SparkSession, root: str) -> DataFrame:
-    return ev.error_by_group(holdout_predictions(spark, root))
+    """Errors overall and by compound, stint and round.
+
+    Writes the predictions partitioned by model, the group errors as CSV and
+    the overall metrics with their round lists as JSON.
+    """
+    ensure_checkpoint_dir(spark)
+    pred = holdout_predictions(spark, root).checkpoint()
+    out = new_output_dir(spark, "holdout_evaluation")
+    pred.write.mode("overwrite").partitionBy("model").parquet(f"{out}/predictions")
+    groups = ev.error_by_group(pred)
+    storage.write_csv(groups, f"{out}/group_errors", order=["model", "group_kind", "rank_in_kind"])
+    storage.write_json(ev.holdout_metrics(pred), f"{out}/metrics")
+    return groups
 
 
 def residual_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -307,7 +360,13 @@ def candidate_plans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def custom_plans(spark: SparkSession, root: str) -> DataFrame:
-    return cand.custom_plans(Tables(spark, root).requests)
+    """Parsed plan requests; valid plans and invalid requests are also written apart."""
+    parsed = cand.custom_plans(Tables(spark, root).requests)
+    valid, invalid = cand.split_requests(parsed)
+    out = new_output_dir(spark, "plan_requests")
+    valid.write.mode("overwrite").parquet(f"{out}/valid")
+    invalid.write.mode("overwrite").parquet(f"{out}/invalid")
+    return parsed
 
 
 def plan_laps(spark: SparkSession, root: str) -> DataFrame:
