@@ -220,3 +220,19 @@ def test_resampled_residuals_come_from_their_pool(spark):
         else:
             assert r.pool == ("SOFT" if r.position <= 5 else "GLOBAL")
             assert (r.pool, r.residual) in members
+
+
+def test_ordered_index_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from lapwise.operators.ordering import ordered_index
+
+    # One large group and several small ones, with repeated values broken by a second column.
+    df = spark.range(5000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("big")).otherwise((F.col("id") % 10).cast("string")).alias("g"),
+        (F.col("id") % 97).cast("double").alias("v"), F.col("id").alias("tie")).repartition(7)
+    got = ordered_index(df, ["g"], ["v", "tie"])
+    want = df.withColumn("idx", F.row_number().over(Window.partitionBy("g").orderBy("v", "tie")))
+    a = sorted(tuple(r) for r in got.select("g", "v", "tie", "idx").collect())
+    b = sorted(tuple(r) for r in want.select("g", "v", "tie", "idx").collect())
+    assert a == b
