@@ -101,9 +101,16 @@ def align_weather(laps: DataFrame, weather: DataFrame) -> DataFrame:
         F.struct("time_s", *WEATHER_COLUMNS).alias("_sample"),
     )
     timeline = lap_side.unionByName(sample_side)
-    w = Window.partitionBy(*RACE).orderBy("_t", "_kind")
-    ahead = F.first("_sample", ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    behind = F.last("_sample", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Both neighbours come from running frames (start of the partition to the
+    # current row), which Spark evaluates in one pass; a frame running to the
+    # end of the partition would be re-aggregated for every row. A sample at
+    # the same time as a lap start sorts after the lap going forward and
+    # before it going backward, so it counts as inside the lap.
+    running = (Window.unboundedPreceding, Window.currentRow)
+    forward = Window.partitionBy(*RACE).orderBy("_t", "_kind").rowsBetween(*running)
+    backward = Window.partitionBy(*RACE).orderBy(F.col("_t").desc(), F.col("_kind").desc()).rowsBetween(*running)
+    ahead = F.last("_sample", ignorenulls=True).over(backward)
+    behind = F.last("_sample", ignorenulls=True).over(forward)
     marked = timeline.select("*", ahead.alias("_ahead"), behind.alias("_behind")).filter(F.col("_kind") == 0)
 
     inside = F.col("_ahead").isNotNull() & (F.col("_ahead.time_s") <= F.col("_lap.lap_end_s"))

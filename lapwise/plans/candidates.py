@@ -1,9 +1,9 @@
 """Candidate tyre plans per run and parsing of requested plans.
 
 A plan is an ordered list of stints, ``array<struct<compound, laps>>``. Plans
-are generated inside each run's row with array functions and exploded, so the
-enumeration itself needs no join and no shuffle; the run table is spread over
-the cluster first so that no single task expands every run.
+are generated from each run's row by exploding compounds and stint lengths,
+so the enumeration itself needs no join and no shuffle; the run table is
+spread over the cluster first so that no single task expands every run.
 """
 
 from __future__ import annotations
@@ -52,48 +52,45 @@ def candidate_plans(
     ``compounds`` (C). Leading stints take min_stint, min_stint + step, ...;
     the last takes the remainder, which must lie within [min_stint, max_stint]
     (max_stint <= 0 means no cap). ``cap_all_stints`` caps every stint.
+
+    The enumeration is a chain of ``explode`` steps (compound per stint, then
+    lengths on the step grid) with filters between them, all inside
+    whole-stage code generation; each run expands in the task holding it.
     """
     L = F.col("total_laps")
-    C = F.col("compounds")
     cap = max_stint if max_stint > 0 else 10**6
     lead_cap = cap if cap_all_stints else 10**6
-
-    def last_ok(rest: Column) -> Column:
-        return (rest >= min_stint) & (rest <= cap)
-
-    # One stop: (c1, c2) and s1 with s2 = L - s1.
-    pairs = F.flatten(F.transform(C, lambda a: F.transform(C, lambda b: F.array(a, b))))
-    if require_two_compounds:
-        pairs = F.filter(pairs, lambda p: p[0] != p[1])
-    s1_one = F.filter(_grid(min_stint, L - min_stint, step), lambda s: last_ok(L - s) & (s <= lead_cap))
-    one = F.flatten(F.transform(pairs, lambda p: F.transform(
-        s1_one, lambda s: F.array(_stint(p[0], s), _stint(p[1], L - s)))))
-
-    # Two stops: (c1, c2, c3) with at least two distinct, and (s1, s2) with s3 = L - s1 - s2.
-    triples = F.flatten(F.flatten(F.transform(C, lambda a: F.transform(C, lambda b: F.transform(
-        C, lambda c: F.array(a, b, c))))))
-    if require_two_compounds:
-        triples = F.filter(triples, lambda t: F.size(F.array_distinct(t)) >= 2)
-    s12 = F.flatten(F.transform(
-        F.filter(_grid(min_stint, L - 2 * min_stint, step), lambda s: s <= lead_cap),
-        lambda a: F.transform(
-            F.filter(_grid(min_stint, L - a - min_stint, step), lambda b: last_ok(L - a - b) & (b <= lead_cap)),
-            lambda b: F.array(a, b)),
-    ))
-    two = F.flatten(F.transform(triples, lambda t: F.transform(
-        s12, lambda s: F.array(_stint(t[0], s[0]), _stint(t[1], s[1]), _stint(t[2], L - s[0] - s[1])))))
-
-    empty = F.array().cast(T.ArrayType(PLAN_TYPE))
-    plans = F.concat(
-        F.when(F.col("stops") >= 1, one).otherwise(empty),
-        F.when(F.col("stops") >= 2, two).otherwise(empty),
-    )
-    src = runs
+    src = runs.select(*RUN, "total_laps", "stops", "compounds")
     if partitions:
         src = src.repartition(partitions, *RUN)
-    exploded = src.select(*RUN, F.explode(plans).alias("stints"))
-    return exploded.select(*RUN, "stints", plan_name(F.col("stints")).alias("strategy"),
-                           (F.size("stints") - 1).alias("stops"))
+
+    def with_compounds(df: DataFrame, n: int) -> DataFrame:
+        for i in range(1, n + 1):
+            df = df.select("*", F.explode("compounds").alias(f"_c{i}"))
+        if require_two_compounds:
+            distinct = F.size(F.array_distinct(F.array(*[F.col(f"_c{i}") for i in range(1, n + 1)])))
+            df = df.filter(distinct >= 2)
+        return df
+
+    def lead(df: DataFrame, name: str, used: Column, later: int) -> DataFrame:
+        """Next leading stint on the grid, leaving room for ``later`` more stints of min_stint."""
+        grid = _grid(min_stint, L - used - F.lit(later * min_stint), step)
+        return df.select("*", F.explode(grid).alias(name)).filter(F.col(name) <= lead_cap)
+
+    one = lead(with_compounds(src.filter(F.col("stops") >= 1), 2), "_s1", F.lit(0), 1)
+    one = one.filter(((L - F.col("_s1")) >= min_stint) & ((L - F.col("_s1")) <= cap)).select(
+        *RUN, F.array(_stint(F.col("_c1"), F.col("_s1")), _stint(F.col("_c2"), L - F.col("_s1"))).alias("stints"))
+
+    two = lead(with_compounds(src.filter(F.col("stops") >= 2), 3), "_s1", F.lit(0), 2)
+    two = lead(two, "_s2", F.col("_s1"), 1)
+    rest = L - F.col("_s1") - F.col("_s2")
+    two = two.filter((rest >= min_stint) & (rest <= cap)).select(
+        *RUN, F.array(_stint(F.col("_c1"), F.col("_s1")), _stint(F.col("_c2"), F.col("_s2")),
+                      _stint(F.col("_c3"), rest)).alias("stints"))
+
+    plans = one.unionByName(two)
+    return plans.select(*RUN, "stints", plan_name(F.col("stints")).alias("strategy"),
+                        (F.size("stints") - 1).alias("stops"))
 
 
 def parse_plan_text(text: Column) -> Column:

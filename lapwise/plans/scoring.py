@@ -32,16 +32,19 @@ def stint_ends(stints: Column) -> Column:
     return F.transform(eff, lambda _, i: F.aggregate(F.slice(eff, 1, i + 1), F.lit(0), lambda a, x: a + x))
 
 
-def plan_stint_rows(plans: DataFrame, run_rows: DataFrame, carry: list[str]) -> DataFrame:
-    """One row per stint of each plan: index k, compound, start position and scored length."""
+def plan_stint_rows(plans: DataFrame, run_rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per stint of each plan: index k, compound, start position and scored length.
+
+    Plans are identified within their run by ``key``; the stint array itself is
+    not carried, so the shuffles that follow move only small columns.
+    """
     with_ends = plans.join(run_rows, RUN, "inner").withColumn("_ends", stint_ends(F.col("stints")))
-    ex = with_ends.select(*RUN, *carry, "stints", "run_rows", "_ends",
-                          F.posexplode("stints").alias("_pos", "_s"))
+    ex = with_ends.select(*RUN, *key, "run_rows", "_ends", F.posexplode("stints").alias("_pos", "_s"))
     start = F.when(F.col("_pos") == 0, F.lit(0)).otherwise(F.element_at("_ends", F.col("_pos"))) + 1
     eff = F.greatest(F.col("_s.laps"), F.lit(0))
     length = F.least(eff, F.greatest(F.col("run_rows") - start + 1, F.lit(0)))
     return ex.select(
-        *RUN, *carry, "stints", "run_rows",
+        *RUN, *key, "run_rows",
         (F.col("_pos") + 1).alias("k"), F.col("_s.compound").alias("compound"),
         start.alias("start"), length.alias("length"),
         F.element_at("_ends", -1).alias("covered_to"),
@@ -87,25 +90,28 @@ def plan_totals(
     score,
     stop_costs: DataFrame,
     carry: list[str] | None = None,
+    key: list[str] | None = None,
 ) -> DataFrame:
     """Predicted total per plan: laps under the plan, observed laps beyond it, plus stops x cost.
 
-    ``plans`` has the run key, ``stints`` and ``carry`` columns; ``stop_costs``
-    has ``centre_s`` per race. ``laps_scored`` counts the run's laps. Runs with
-    no scored lap (no model) give no rows.
+    ``plans`` has the run key, ``stints`` and ``carry`` columns; ``key`` names
+    the columns telling a run's plans apart (by default the carried columns
+    and the stints). ``stop_costs`` has ``centre_s`` per race. ``laps_scored`` counts
+    the run's laps. Runs with no scored lap (no model) give no rows.
     """
     carry = list(carry or [])
+    key = list(key or carry + ["stints"])
     laps = positioned_laps(features)
     run_rows = laps.select(*RUN, "run_rows").distinct()
-    rows = plan_stint_rows(plans, run_rows, carry)
+    rows = plan_stint_rows(plans, run_rows, key)
     segs = segment_sums(rows, laps.drop("run_rows"), score)
     keyed = rows.join(segs, RUN + ["k", "compound", "start", "length"], "left")
-    per_plan = keyed.groupBy(*RUN, *carry, "stints").agg(
+    per_plan = keyed.groupBy(*RUN, *key).agg(
         F.sum(F.when(F.col("length") > 0, F.col("segment_s")).otherwise(F.lit(0.0))).alias("_plan_s"),
         F.bool_and((F.col("length") <= 0) | F.col("segment_s").isNotNull()).alias("_complete"),
         F.first("covered_to").alias("covered_to"),
         F.first("run_rows").alias("run_rows"),
-    )
+    ).filter("_complete")
     tails = tail_sums(laps.drop("run_rows"), score)
     with_tail = per_plan.join(
         tails, (per_plan.series_id == tails.series_id) & (per_plan.season == tails.season)
@@ -116,8 +122,9 @@ def plan_totals(
     costs = stop_costs.select(*RACE, F.col("centre_s").alias("pit_loss_s"))
     stops = (F.size("stints") - 1).cast("int")
     total = F.col("_plan_s") + F.coalesce(F.col("tail_s"), F.lit(0.0)) + stops * F.col("pit_loss_s")
+    described = plans.select(*RUN, *key, *[c for c in carry + ["stints"] if c not in key])
     return (
-        with_tail.filter("_complete").join(scored_runs, RUN, "left_semi").join(costs, RACE, "left")
+        with_tail.join(scored_runs, RUN, "left_semi").join(described, RUN + key, "inner").join(costs, RACE, "left")
         .select(*RUN, *carry, "stints", total.alias("total_time_s"), "pit_loss_s", stops.alias("stops"),
                 F.col("run_rows").cast("bigint").alias("laps_scored"))
     )

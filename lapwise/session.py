@@ -8,15 +8,19 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "lapwise",
-                  warehouse: str | None = None) -> SparkSession:
+                  warehouse: str | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     On a cluster pass the cluster's master and size ``shuffle_partitions`` so a
     shuffle partition holds roughly 128-256 MB; adaptive execution then
     coalesces small partitions and splits skewed ones at run time.
-    ``warehouse`` sets the folder for stored tables when given.
+    ``warehouse`` sets the folder for stored tables when given. In local mode
+    the executors live in the driver's JVM, so ``driver_memory`` sizes them
+    too; it takes effect only when this call starts the JVM.
     """
     builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if warehouse:
         builder = builder.config("spark.sql.warehouse.dir", warehouse)
     return (

@@ -14,7 +14,7 @@ def scratch():
 @pytest.fixture(scope="session")
 def spark(scratch):
     session = build_session("local[8]", shuffle_partitions=8, app_name="lapwise-tests",
-                            warehouse=os.path.join(scratch, "warehouse"))
+                            warehouse=os.path.join(scratch, "warehouse"), driver_memory="12g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
