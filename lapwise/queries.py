@@ -382,7 +382,7 @@ def _stop_costs_from(spark: SparkSession, root: str) -> DataFrame:
 def plan_totals_of(spark: SparkSession, root: str) -> DataFrame:
     features, model, _, runs = _plan_inputs(spark, root)
     plans = _candidates(spark, runs)
-    return scoring.plan_totals(plans, features, ridge_scorer(model), _stop_costs_from(spark, root), ["strategy"])
+    return scoring.linear_plan_totals(plans, features, model, _stop_costs_from(spark, root), ["strategy"])
 
 
 def plan_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -428,8 +428,8 @@ def plan_intervals_fixed(spark: SparkSession, root: str) -> DataFrame:
 def custom_plan_totals(spark: SparkSession, root: str) -> DataFrame:
     features, model = _holdout(spark, root)
     parsed = cand.custom_plans(Tables(spark, root).requests).filter("valid")
-    totals = scoring.plan_totals(parsed.select("request_id", *RUN, "stints"), features, ridge_scorer(model),
-                                 _stop_costs_from(spark, root), ["request_id"])
+    totals = scoring.linear_plan_totals(parsed.select("request_id", *RUN, "stints"), features, model,
+                                        _stop_costs_from(spark, root), ["request_id"])
     return totals.select("request_id", "total_time_s", "pit_loss_s", "stops", "laps_scored")
 
 
@@ -461,7 +461,7 @@ def shortlist_intervals(spark: SparkSession, root: str, n: int = boot.DEFAULT_RE
     pools = boot.residual_pools(pred).checkpoint()
     costs = stop_costs(spark, root)
     runs = summ.run_catalog(features).join(summ.available_compounds(features), RUN, "inner")
-    totals = scoring.plan_totals(_candidates(spark, runs), features, ridge_scorer(model), costs, ["strategy"])
+    totals = scoring.linear_plan_totals(_candidates(spark, runs), features, model, costs, ["strategy"])
     top = rank.top_plans(totals, top_n).checkpoint()
     short = totals.join(top.select(*RUN, "stints"), RUN + ["stints"], "left_semi")
     laps = scoring.plan_laps(top.select(*RUN, "stints"), features)
