@@ -162,72 +162,3 @@ def plan_laps(plans: DataFrame, features: DataFrame, carry: list[str] | None = N
     ex = j.select(*RUN, *carry, "stints", F.explode(F.transform("_laps", overlay)).alias("_l"))
     return ex.select(*RUN, *carry, "stints", "_l.*")
 
-
-# A compound level no model has seen: its indicator weight is zero.
-_NO_LEVEL = "\u0000"
-
-
-def linear_plan_totals(
-    plans: DataFrame,
-    features: DataFrame,
-    model,
-    stop_costs: DataFrame,
-    carry: list[str] | None = None,
-) -> DataFrame:
-    """``plan_totals`` for a linear lap model, in closed form per plan.
-
-    A plan changes only compound, stint index and tyre life, which enter a
-    linear model as w_c (compound indicator), w_stint * k and w_tyre * life.
-    So a stint of ``len`` laps from position ``start`` on compound c sums to
-
-        B[start + len - 1] - B[start - 1] + len * (w_c + w_stint * k) + w_tyre * len * (len + 1) / 2
-
-    where B is the running sum over the run's laps of the prediction with
-    those three inputs switched off. Each run's running sums (bounded by race
-    distance) travel as one array, so every plan is priced by array lookups
-    in its own row: no plan-lap rows and no join on them. ``model`` is a
-    ``RidgeModel``; the result has the columns and rows of ``plan_totals``.
-    """
-    carry = list(carry or [])
-    laps = positioned_laps(features)
-    table = model.table
-    base = laps.withColumn("compound", F.lit(_NO_LEVEL)).withColumn("stint", F.lit(0)).withColumn(
-        "tyre_life", F.lit(0))
-    base_s = model.score(base, table).select(*RUN, "position", "run_rows",
-                                             (F.col("pred_delta") + F.col("race_median_s")).alias("_b"))
-    observed_s = model.score(laps, table).select(*RUN, "position",
-                                                 (F.col("pred_delta") + F.col("race_median_s")).alias("_o"))
-    ahead = Window.partitionBy(*RUN).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    behind = Window.partitionBy(*RUN).orderBy(F.col("position").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    sums = base_s.join(observed_s, RUN + ["position"], "inner").select(
-        *RUN, "position", "run_rows", F.sum("_b").over(ahead).alias("_B"), F.sum("_o").over(behind).alias("_T"))
-    per_run = sums.groupBy(*RUN).agg(
-        F.first("run_rows").cast("int").alias("run_rows"),
-        F.array_sort(F.collect_list(F.struct("position", "_B", "_T"))).alias("_acc"),
-    ).select(*RUN, "run_rows", F.col("_acc._B").alias("_B"), F.col("_acc._T").alias("_T"))
-    weights = table.select(*model.group, "w_stint", "w_tyre_life", "m_compound")
-    costs = stop_costs.select(*RACE, F.col("centre_s").alias("pit_loss_s"))
-
-    j = (plans.join(per_run, RUN, "inner").join(F.broadcast(weights), model.group, "inner")
-         .withColumn("_ends", stint_ends(F.col("stints"))))
-    n = F.col("run_rows")
-
-    def stint_time(acc: Column, i: Column) -> Column:
-        s = F.element_at("stints", i)
-        start = F.when(i == 1, F.lit(0)).otherwise(F.try_element_at("_ends", i - 1)) + 1
-        length = F.least(F.greatest(s["laps"], F.lit(0)), F.greatest(n - start + 1, F.lit(0)))
-        before = F.when(start > 1, F.try_element_at("_B", start - 1)).otherwise(F.lit(0.0))
-        w_c = F.coalesce(F.try_element_at("m_compound", s["compound"]), F.lit(0.0))
-        seg = (F.try_element_at("_B", start + length - 1) - before
-               + length * (w_c + F.col("w_stint") * i) + F.col("w_tyre_life") * length * (length + 1) / 2)
-        return acc + F.when(length > 0, seg).otherwise(F.lit(0.0))
-
-    covered_to = F.element_at("_ends", -1)
-    lap_sum = F.aggregate(F.sequence(F.lit(1), F.size("stints")), F.lit(0.0), stint_time)
-    tail = F.when(covered_to + 1 <= n, F.try_element_at("_T", covered_to + 1)).otherwise(F.lit(0.0))
-    stops = (F.size("stints") - 1).cast("int")
-    total = lap_sum + tail + stops * F.col("pit_loss_s")
-    return j.join(costs, RACE, "left").select(
-        *RUN, *carry, "stints", total.alias("total_time_s"), "pit_loss_s", stops.alias("stops"),
-        n.cast("bigint").alias("laps_scored"))

@@ -237,27 +237,3 @@ def test_ordered_index_matches_row_number(spark):
     b = sorted(tuple(r) for r in want.select("g", "v", "tie", "idx").collect())
     assert a == b
 
-
-def test_linear_totals_equal_segment_totals(spark, feats):
-    from lapwise.operators import summaries as summ
-
-    # One run misses lap 6, so the plan's end is cut while every stop is still charged.
-    laps = feats.filter(~((F.col("driver") == "BBB") & (F.col("lap_number") == 6)))
-    model = M.fit_ridge(M.training_laps(feats))
-    runs = summ.run_catalog(laps).join(summ.available_compounds(laps), RUN, "inner")
-    plans = cand.candidate_plans(runs, min_stint=4, max_stint=12)
-    costs = spark.createDataFrame([(1, 2024, r, 20.0) for r in (1, 2, 3)],
-                                  "series_id long, season int, round_number int, centre_s double")
-
-    def ridge_score(df):
-        return model.score(df).withColumn("pred_s", F.col("pred_delta") + F.col("race_median_s"))
-
-    generic = scoring.plan_totals(plans, laps, ridge_score, costs, ["strategy"])
-    linear = scoring.linear_plan_totals(plans, laps, model, costs, ["strategy"])
-    cols = RUN + ["strategy", "total_time_s", "pit_loss_s", "stops", "laps_scored"]
-    a = {tuple(r[c] for c in RUN + ["strategy"]): r for r in generic.select(*cols).collect()}
-    b = {tuple(r[c] for c in RUN + ["strategy"]): r for r in linear.select(*cols).collect()}
-    assert len(a) > 100 and set(a) == set(b)
-    for k, r in a.items():
-        assert b[k].total_time_s == pytest.approx(r.total_time_s, abs=1e-7), k
-        assert (b[k].pit_loss_s, b[k].stops, b[k].laps_scored) == (r.pit_loss_s, r.stops, r.laps_scored)
