@@ -588,9 +588,11 @@ def rolling_backtest_boosted(spark: SparkSession, root: str, max_iter: int = boo
     features = features_cut(spark, root)
     folds = ev.rolling_splits(features)
     group = SEASON + ["fold_end"]
-    model = boosted.fit_boosted(ev.fold_laps(features, folds, "train"), group, max_iter)
-    pred = boosted.predict(model, ev.fold_laps(features, folds, "test"))
-    return ev.fold_metrics(pred, folds, group)
+    test = ev.fold_laps(features, folds, "test")
+    # A fold without test laps has no errors to report, so it is not fitted.
+    train = ev.fold_laps(features, folds, "train").join(test.select(*group).distinct(), group, "left_semi")
+    model = boosted.fit_boosted(train, group, max_iter)
+    return ev.fold_metrics(boosted.predict(model, test), folds, group)
 
 
 def boosted_scorer(model: boosted.BoostedModel):
