@@ -28,7 +28,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces that a worker remembers before it starts anew, and the longest piece worth remembering.
-MEMORY_PIECES, MEMORY_LENGTH = 600_000, 48
+MEMORY_PIECES, MEMORY_LENGTH = 1_500_000, 48
 
 _NONE = 1 << 40
 
@@ -94,14 +94,22 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class ByteBPE:
-    """An encoder and decoder for one table of ranks."""
+    """An encoder and decoder for one table of ranks.
+
+    Only the ranks and the pattern are pickled. As a broadcast value a coder
+    lives as long as its worker process, so the pieces it remembers serve later
+    tasks too.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self.ranks = ranks
+        self.ranks, self.pattern = ranks, pattern
         self.pieces = regex.compile(pattern).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.memory: dict[str, bytes] = {}
 
+    def __reduce__(self) -> tuple:
+        return type(self), (self.ranks, self.pattern)
+
     def _piece(self, piece: str) -> bytes:
         ids = merge_piece(piece.encode("utf-8", "replace"), self.ranks)
         packed = struct.pack(f"<{len(ids)}I", *ids)
@@ -129,14 +137,14 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", id_co
     empty text has no ids. Repeated rows stay repeated; other columns are not
     read. ``with_ids=False`` leaves the ids themselves out of the result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    shared = docs.sparkSession.sparkContext.broadcast(ByteBPE(read_ranks(ranks_path), pattern))
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("__text"))
     kind = rows.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     schema += ", token_ids binary" if with_ids else ""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = ByteBPE(shared.value, pattern)
+        coder = shared.value
         for batch in batches:
             out = []
             for doc_id, text in zip(batch[id_col], batch["__text"], strict=True):

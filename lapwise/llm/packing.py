@@ -29,24 +29,37 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 MAX_TOKENS, MAX_SEGMENTS, MAX_LOSS_TOKENS, END_ID, WAITING = 2048, 256, 2048, 1, 512
 
 #: Encoded words that a worker remembers before it starts anew, and the longest word worth remembering.
-MEMORY_WORDS, MEMORY_LENGTH = 600_000, 64
+MEMORY_WORDS, MEMORY_LENGTH = 1_500_000, 64
 
 
 class WordEncoder:
-    """Token ids of texts by a tokenizer that drops white space, one word at a time and each new word once."""
+    """Token ids of texts by a tokenizer that drops white space, one word at a time and each new word once.
+
+    Only the definition is pickled. As a broadcast value an encoder lives as long
+    as its worker process, so the words it remembers serve later tasks too.
+    """
 
     def __init__(self, definition: str) -> None:
+        self.definition = definition
+        self.memory: dict[bytes, bytes] = {}
+        self.tokenizer = None
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self.definition,)
+
+    def _load(self) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self.tokenizer, self.plain = Tokenizer.from_str(self.definition), Tokenizer.from_str(self.definition)
         self.tokenizer.encode_special_tokens = self.plain.encode_special_tokens = True
         # Lower-case ASCII words are in normal form already.
         self.plain.normalizer = None
-        self.memory: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
+        if self.tokenizer is None:
+            self._load()
         words = [t.encode("utf-8", "replace").lower().split() for t in texts]
         if len(self.memory) >= MEMORY_WORDS:
             self.memory.clear()
@@ -154,7 +167,7 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", id_
     other columns are not read. ``with_ids=False`` leaves out the ids.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(file.read()))
     prompt = F.col(prompt_col).cast("string") if prompt_col else F.lit(None).cast("string")
     rows = docs.select(F.col(id_col).alias("id"), prompt.alias("prompt"), F.col(text_col).cast("string").alias("text"))
     schema = (f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, start long, length long, ids_crc32 long, "
@@ -165,7 +178,7 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", id_
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(shared.value)
+        encoder = shared.value
         packer = Packer(max_tokens, max_segments, max_loss_tokens, cut, waiting)
         first, held, row = TaskContext.get().partitionId() << 36, {}, 0
 
