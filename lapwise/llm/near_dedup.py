@@ -157,7 +157,7 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, text_col: str, id_col:
                                [np.frombuffer(s, dtype=np.uint64) for s in own["shingles"]], needed, percent)
             linked = found != np.arange(len(ids))
             out.append(pd.DataFrame({"a": ids[linked], "b": ids[found[linked]]}))
-        return pd.concat(out)
+        return pd.concat(out).astype(object)
 
     return texts.groupBy("part", "large", "meeting").applyInPandas(link, f"a {kind}, b {kind}")
 
