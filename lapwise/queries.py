@@ -375,14 +375,10 @@ def plan_laps(spark: SparkSession, root: str) -> DataFrame:
     return scoring.plan_laps(_candidates(spark, runs), features)
 
 
-def _stop_costs_from(spark: SparkSession, root: str) -> DataFrame:
-    return stop_costs(spark, root)
-
-
 def plan_totals_of(spark: SparkSession, root: str) -> DataFrame:
     features, model, _, runs = _plan_inputs(spark, root)
     plans = _candidates(spark, runs)
-    return scoring.plan_totals(plans, features, ridge_scorer(model), _stop_costs_from(spark, root), ["strategy"])
+    return scoring.plan_totals(plans, features, ridge_scorer(model), stop_costs(spark, root), ["strategy"])
 
 
 def plan_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -429,7 +425,7 @@ def custom_plan_totals(spark: SparkSession, root: str) -> DataFrame:
     features, model = _holdout(spark, root)
     parsed = cand.custom_plans(Tables(spark, root).requests).filter("valid")
     totals = scoring.plan_totals(parsed.select("request_id", *RUN, "stints"), features, ridge_scorer(model),
-                                 _stop_costs_from(spark, root), ["request_id"])
+                                 stop_costs(spark, root), ["request_id"])
     return totals.select("request_id", "total_time_s", "pit_loss_s", "stops", "laps_scored")
 
 
@@ -447,29 +443,33 @@ def residual_pools(spark: SparkSession, root: str) -> DataFrame:
     return boot.residual_pools(holdout_predictions(spark, root))
 
 
-def shortlist_intervals(spark: SparkSession, root: str, n: int = boot.DEFAULT_REPLICATES, top_n: int = 10) -> DataFrame:
-    """Bootstrap intervals for each run's shortlist of fastest plans.
-
-    Residual pools come from the holdout predictions; stop costs are drawn
-    around each race's resolved centre. The shortlist is the plan ranking's
-    top ``top_n``: a plan outside it can in principle have a better mean under
-    noise, because pool means differ by compound.
-    """
+def _simulation_inputs(spark: SparkSession, root: str):
+    """Features, ridge model, stored residual pools and stop costs, each built once for a simulation."""
     features, model = _holdout(spark, root)
-    ensure_checkpoint_dir(spark)
-    pred = M.predict(model, M.test_laps(features), "ridge")
-    pools = boot.residual_pools(pred).checkpoint()
-    costs = stop_costs(spark, root)
+    pools = boot.residual_pools(M.predict(model, M.test_laps(features), "ridge")).checkpoint()
+    return features, model, pools, stop_costs(spark, root).checkpoint()
+
+
+def simulate_plan_intervals(spark: SparkSession, root: str, n: int = boot.DEFAULT_REPLICATES) -> DataFrame:
+    """Every candidate plan's total race time as mean, p10, p50 and p90 over ``n`` simulations."""
+    features, model, pools, costs = _simulation_inputs(spark, root)
     runs = summ.run_catalog(features).join(summ.available_compounds(features), RUN, "inner")
     totals = scoring.plan_totals(_candidates(spark, runs), features, ridge_scorer(model), costs, ["strategy"])
-    top = rank.top_plans(totals, top_n).checkpoint()
-    short = totals.join(top.select(*RUN, "stints"), RUN + ["stints"], "left_semi")
-    laps = scoring.plan_laps(top.select(*RUN, "stints"), features)
-    return boot.plan_intervals(short, laps, pools, costs, n=n)
+    return boot.plan_intervals(totals, features, pools, costs, n=n)
+
+
+def rank_simulated_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's fifteen candidate plans with the lowest simulated mean total."""
+    return rank.rank_simulated(simulate_plan_intervals(spark, root))
 
 
-def simulate_plan_intervals(spark: SparkSession, root: str) -> DataFrame:
-    return shortlist_intervals(spark, root)
+def custom_plan_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid requested plan's total race time as mean, p10, p50 and p90."""
+    features, model, pools, costs = _simulation_inputs(spark, root)
+    requests = cand.custom_plans(Tables(spark, root).requests).filter("valid").select("request_id", *RUN, "stints")
+    totals = scoring.plan_totals(requests, features, ridge_scorer(model), costs, ["request_id"])
+    return boot.plan_intervals(totals, features, pools, costs, ["request_id"]).select(
+        "request_id", "total_time_mean_s", "total_time_p10_s", "total_time_p50_s", "total_time_p90_s", "pit_loss_mean_s", "stops")
 
 
 def _planned_laps(spark: SparkSession, root: str):
