@@ -232,6 +232,8 @@ def solve_iterative(pdf: pd.DataFrame, alpha: float, rtol: float = 1e-13, max_it
         rs_new = res @ res
         d = res + (rs_new / rs) * d
         rs = rs_new
+    if not np.sqrt(rs) <= rtol * norm_b:
+        raise ValueError(f"the ridge system did not converge to a relative residual of {rtol}")
     return pd.DataFrame({"feature": names, "weight": scale * z})
 
 

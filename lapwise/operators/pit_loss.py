@@ -137,6 +137,21 @@ def trimmed_pit_losses(ingested: DataFrame) -> DataFrame:
     return trim_losses(pit_stop_pairs(ingested))
 
 
+def loss_by_compound_change(ingested: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """Per race and compound change at the stop, the number of kept stops and their median and mean loss.
+
+    Stops that keep the compound count as a change to the same one; an unknown
+    compound is a value of its own.
+    """
+    kept = trimmed_pit_losses(ingested) if kept is None else kept
+    compound = F.upper(F.trim("compound"))
+    before = ingested.select(*RUN, F.col("lap_number").alias("in_lap"), compound.alias("from_compound"))
+    after = ingested.select(*RUN, (F.col("lap_number") - 1).alias("in_lap"), compound.alias("to_compound"))
+    stops = kept.join(before, RUN + ["in_lap"], "inner").join(after, RUN + ["in_lap"], "inner")
+    return stops.groupBy(*RACE, "from_compound", "to_compound").agg(
+        F.count(F.lit(1)).alias("n_events"), F.median("loss_s").alias("pit_loss_median"), F.avg("loss_s").alias("pit_loss_mean"))
+
+
 def loss_statistics(kept: DataFrame, group: list[str] = RACE) -> DataFrame:
     """Median, mean, sample std (0 for one stop), p10, p90 and count of kept losses."""
     return kept.groupBy(*group).agg(

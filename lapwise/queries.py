@@ -189,6 +189,11 @@ def resolve_pit_loss(spark: SparkSession, root: str) -> DataFrame:
     return stop_costs(spark, root)
 
 
+def pit_loss_by_compound_change(spark: SparkSession, root: str) -> DataFrame:
+    """What a pit stop costs at each race, split by the compounds before and after it."""
+    return pl.loss_by_compound_change(_ingested_no_weather(spark, root))
+
+
 def pit_loss_by_season(spark: SparkSession, root: str) -> DataFrame:
     return pl.pit_loss_by_season(pl.estimate_pit_loss(_ingested_no_weather(spark, root)))
 
