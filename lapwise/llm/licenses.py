@@ -68,37 +68,42 @@ def license_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
                   notices: tuple = NOTICES) -> DataFrame:
     """Every verified span, and one row with a null ``label`` per document that carries its ``n_words``.
 
-    Columns: the id, ``n_words``, ``label``, ``exact``, ``first_word``, ``last_word``
-    (where the span starts and ends, words from 0) and ``share`` of the
-    statement found. Ids should be unique: rows that repeat one are read as one
-    text's votes. Other columns are not read. The statements are few, so their
-    pairs are broadcast; what is left of a text after the join is its votes and
-    one row for its end.
+    Columns: the id, ``text_key`` (a hash of the text), ``n_words``, ``label``,
+    ``exact``, ``first_word``, ``last_word`` (where the span starts and ends,
+    words from 0) and ``share`` of the statement found. Rows that repeat an id
+    and its text count once; different texts under one id are documents of their
+    own. Other columns are not read. The statements are few, so their pairs are
+    broadcast; what is left of a text after the join is its votes and one row for
+    its end.
     """
     spark = docs.sparkSession
     end = F.lit(-1).cast("long")
-    pairs = F.concat(pair_hashes(words_of(F.col(text_col).cast("string"))), F.array(end))
-    placed = docs.select(F.col(id_col).alias("id"), F.posexplode(pairs).alias("at", "pair"))
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    pairs = F.concat(pair_hashes(words_of(text)), F.array(end))
+    placed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), F.posexplode(pairs).alias("at", "pair"))
     known = statement_pairs(spark, phrases, notices).unionByName(
         spark.range(1).select(F.lit(-1).alias("statement"), F.lit(None).cast("string").alias("label"), F.lit(True).alias("exact"),
                               F.lit(1).alias("pairs"), F.lit(0).alias("place"), end.alias("pair")))
-    votes = placed.join(F.broadcast(known), "pair").select("id", "statement", "label", "exact", "pairs", "place", "at",
+    votes = placed.join(F.broadcast(known), "pair").select("id", "text_key", "statement", "label", "exact", "pairs", "at",
                                                            (F.col("at") - F.col("place")).alias("diagonal"))
-    statement = ["id", "statement", "label", "exact", "pairs"]
+    document = ["id", "text_key"]
+    statement = [*document, "statement", "label", "exact", "pairs"]
     diagonals = votes.groupBy(*statement, "diagonal").agg(
         F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
     # Neighbouring diagonals are one span, unless the statement must stand word for word.
-    order = Window.partitionBy("id", "statement").orderBy("diagonal")
+    order = Window.partitionBy(*document, "statement").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > STEP)
+    # Repeated rows vote alike, and each has one end, so the ends' votes tell how often every vote was cast.
+    copies = F.max(F.when(F.col("statement") == -1, F.col("votes"))).over(Window.partitionBy(*document))
     spans = (diagonals.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(order))
-             .groupBy(*statement, "span").agg(F.sum("votes").alias("votes"), F.min("first").alias("first"),
-                                              F.max("last").alias("last"), F.min("diagonal").alias("diagonal")))
+             .withColumn("votes", F.col("votes") / copies)
+             .groupBy(*statement, "span").agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last")))
     share = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
     verified = F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise(
         (share >= ENOUGH) & (F.col("last") - F.col("first") < 2 * F.col("pairs")))
     is_end = F.col("statement") == -1
     return spans.filter(verified).select(
-        F.col("id").alias(id_col), F.when(is_end, F.col("first")).cast("long").alias("n_words"), "label",
+        F.col("id").alias(id_col), "text_key", F.when(is_end, F.col("first")).cast("long").alias("n_words"), "label",
         "exact", F.when(~is_end, F.col("first")).cast("long").alias("first_word"),
         F.when(~is_end, F.col("last") + 1).cast("long").alias("last_word"), share.alias("share"))
 
@@ -110,15 +115,16 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the
     phrases that stand word for word; ``labels`` adds the notices', and ``score``
     is the largest share of a statement found, 0 if there is none. Null and
-    empty texts have no words and no labels.
+    empty texts have no words and no labels. Rows that repeat an id and its text
+    give one row.
     """
     base = F.col("exact") & F.col("label").isNotNull()
-    return license_spans(docs, text_col, id_col, phrases, notices).groupBy(id_col).agg(
+    return license_spans(docs, text_col, id_col, phrases, notices).groupBy(id_col, "text_key").agg(
         F.coalesce(F.max("n_words"), F.lit(0)).cast("long").alias("n_words"), F.count(F.when(base, 1)).alias("n_base"),
         F.min(F.when(base, F.col("first_word"))).alias("first_word"), F.max(F.when(base, F.col("first_word"))).alias("last_word"),
         F.array_join(F.sort_array(F.collect_set(F.when(base, F.col("label")))), ",").alias("base_labels"),
         F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"),
-        F.coalesce(F.max(F.when(F.col("label").isNotNull(), F.col("share"))), F.lit(0.0)).alias("score"))
+        F.coalesce(F.max(F.when(F.col("label").isNotNull(), F.col("share"))), F.lit(0.0)).alias("score")).drop("text_key")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

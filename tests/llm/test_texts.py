@@ -76,6 +76,9 @@ def test_license_phrases_and_notices(spark):
     assert rows[6][5] == "" and rows[7][:4] == (5, 1, 1, 1)
     assert rows[8] == (1500, 500, 0, 1497, "reserved", "reserved")
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
+    repeated = documents(spark, texts).union(documents(spark, texts)).union(documents(spark, ["cc by"]))
+    again = map(tuple, licenses.scan_licenses(repeated).collect())
+    assert sorted(again, key=str) == sorted([*map(tuple, found.values()), (0, 2, 1, 0, 0, "cc-by", "cc-by", 1.0)], key=str)
 
 
 def sentence(rng, words, n=40):
