@@ -18,6 +18,8 @@ DEFAULT_STOP_COST_S = 20.0
 DEFAULT_SIGMA_S = 2.0
 # (p90 - p10) of a normal distribution in units of sigma.
 P10_P90_SIGMAS = 2.563
+# What stop costs need of the ingested laps.
+STOP_COLUMNS = [*LAP, "event_name", "lap_time_ns", "deleted", "pit_in_time_ns", "pit_out_time_ns", "track_status"]
 TRIM_MIN_LOSSES = 5
 TRIM_MIN_KEPT = 3
 TRIM_QUANTILES = (0.05, 0.95)

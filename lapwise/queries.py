@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.keys import LAP, RACE, RUN, SEASON
-from lapwise.operators import boosted
+from lapwise.operators import boosted, effects
 from lapwise.operators import evaluation as ev
 from lapwise.operators import features as feat
 from lapwise.operators import ingest
@@ -140,6 +140,16 @@ def driver_relative_pace(spark: SparkSession, root: str) -> DataFrame:
     return feat.driver_relative_pace(features_of(spark, root))
 
 
+def weather_pace_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How much a warmer track and rain slow each race's clean laps."""
+    return effects.weather_pace_effect(_ingested(spark, root))
+
+
+def tyre_degradation(spark: SparkSession, root: str) -> DataFrame:
+    """How many seconds a lap gets slower with each lap of tyre age, per race and compound."""
+    return effects.tyre_degradation(feat.build_lap_features(_ingested(spark, root)))
+
+
 # Pit-stop cost ---------------------------------------------------------------
 
 def estimate_pit_loss(spark: SparkSession, root: str) -> DataFrame:
@@ -176,13 +186,16 @@ def current_stop_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stop_costs(spark: SparkSession, root: str) -> DataFrame:
-    """Per ingested race, the resolved stop cost centre and spread."""
-    t = Tables(spark, root)
-    ingested = _ingested_no_weather(spark, root)
+    """Per ingested race, the resolved stop cost centre and spread.
+
+    Every ingested race has a row of statistics, which comes before the raw
+    point estimate, so that estimate is not worked out here. The laps are read
+    by several steps and therefore ingested and written once.
+    """
+    ensure_checkpoint_dir(spark)
+    ingested = _ingested_no_weather(spark, root).select(*pl.STOP_COLUMNS).checkpoint()
     summary = pl.estimate_pit_loss(ingested)
-    return pl.resolve_pit_loss(
-        pl.ingested_races(ingested), pl.current_stop_cost(t.overrides), summary, pl.pit_loss_point(ingested)
-    )
+    return pl.resolve_pit_loss(pl.ingested_races(ingested), pl.current_stop_cost(Tables(spark, root).overrides), summary)
 
 
 def resolve_pit_loss(spark: SparkSession, root: str) -> DataFrame:
@@ -298,8 +311,12 @@ def evaluate_holdout(spark: SparkSession, root: str) -> DataFrame:
     the overall metrics with their round lists as JSON.
     """
     ensure_checkpoint_dir(spark)
-    pred = holdout_predictions(spark, root).checkpoint()
-    out = new_output_dir(spark, "holdout_evaluation")
+    return _evaluated(holdout_predictions(spark, root).checkpoint())
+
+
+def _evaluated(pred: DataFrame) -> DataFrame:
+    """Stores checkpointed predictions with their group errors and overall metrics; returns the group errors."""
+    out = new_output_dir(pred.sparkSession, "holdout_evaluation")
     pred.write.mode("overwrite").partitionBy("model").parquet(f"{out}/predictions")
     groups = ev.error_by_group(pred)
     storage.write_csv(groups, f"{out}/group_errors", order=["model", "group_kind", "rank_in_kind"])
@@ -555,6 +572,12 @@ def predict_boosted_holdout(spark: SparkSession, root: str) -> DataFrame:
     return boosted.predict(model, M.test_laps(features)).select(*M.PREDICTION_COLUMNS)
 
 
+def evaluate_boosted_holdout(spark: SparkSession, root: str, max_iter: int = boosted.MAX_ITER) -> DataFrame:
+    """The boosted-tree model's errors overall and by compound, stint and round, stored as for the ridge model."""
+    features, model = _boosted_holdout(spark, root, max_iter)
+    return _evaluated(boosted.predict(model, M.test_laps(features), "hgb").select(*M.PREDICTION_COLUMNS).checkpoint())
+
+
 def _both_predictions(spark: SparkSession, root: str):
     features, ridge = _holdout(spark, root)
     _, trees = _boosted_holdout(spark, root)
