@@ -1,15 +1,15 @@
 """Conversations rebuilt from messages that quote what they answer.
 
 Replies carry the text they answer behind ``>`` signs, a level deeper for every
-answer before. Those passages are normalised, hashed and joined to the messages
-that first said them. The links give each message its conversation and its place
+answer before. Those passages are normalised, hashed and joined to the latest
+earlier messages that said them. The links give each message its conversation and its place
 in reply order, and the text that remains is the message without its quotes.
 DataFrame functions only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.llm.common import stored
@@ -55,16 +55,35 @@ def _keys(said: Column, before: Column) -> Column:
 def reply_links(messages: DataFrame) -> DataFrame:
     """``id`` and ``parent`` of every message that quotes an earlier one; needs ``id``, ``own``, ``quoted`` and ``deeper``.
 
-    A passage that several messages share belongs to the one with the smallest
-    id, so a frequent passage is one row before the join. The most telling match
-    wins, then the one with more passages, then the smallest id.
+    A passage that several messages said belongs to the latest of them before
+    the reply. The most telling match wins, then the passage that the fewest
+    messages had said, then the message with more passages, then the latest.
     """
-    said = messages.select("id", F.explode(_keys(F.col("own"), F.col("quoted"))).alias("key")).select("id", "key.*")
-    said = said.groupBy("rank", "hash").agg(F.min("id").alias("parent"))
-    asked = messages.select("id", F.explode(_keys(F.col("quoted"), F.col("deeper"))).alias("key")).select("id", "key.*")
-    found = asked.join(said, ["rank", "hash"]).filter("parent < id")
-    found = found.groupBy("id", "parent").agg(F.min("rank").alias("rank"), F.count("*").alias("passages"))
-    return found.groupBy("id").agg(F.min_by("parent", F.struct("rank", -F.col("passages"), "parent")).alias("parent"))
+    said = messages.select("id", F.lit(False).alias("asked"), F.explode(_keys(F.col("own"), F.col("quoted"))).alias("key"))
+    asked = messages.select("id", F.lit(True).alias("asked"), F.explode(_keys(F.col("quoted"), F.col("deeper"))).alias("key"))
+    found = latest_before(said.union(asked).select("id", "asked", "key.*"))
+    found = found.groupBy("id", "parent").agg(F.max(F.struct(-F.col("rank"), -F.col("times"))).alias("best"), F.count("*").alias("passages"))
+    return found.groupBy("id").agg(F.max_by("parent", F.struct("best", "passages", "parent")).alias("parent"))
+
+
+def latest_before(passages: DataFrame) -> DataFrame:
+    """Each asked passage with ``parent``, the latest smaller id that said it, and ``times``, how many smaller ids did.
+
+    Passages come in parts of consecutive ids, so that one which very many
+    messages share is never a single task's work. Within a part they are read in
+    order; what earlier parts said is one row per passage and part.
+    """
+    passages = stored(passages.repartitionByRange("id").withColumn("part", F.spark_partition_id()), "passages")
+    speaker = F.when(~F.col("asked"), F.col("id"))
+    # A message's questions come before its own words, which it cannot answer.
+    inside = Window.partitionBy("rank", "hash", "part").orderBy("id", F.desc("asked")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = passages.select("*", F.max(speaker).over(inside).alias("near"), F.count(speaker).over(inside).alias("near_times")).filter("asked")
+    earlier = Window.partitionBy("rank", "hash").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = passages.groupBy("rank", "hash", "part").agg(F.max(speaker).alias("last"), F.count(speaker).alias("said"))
+    parts = parts.select("rank", "hash", "part", F.max("last").over(earlier).alias("far"), F.sum("said").over(earlier).alias("far_times"))
+    found = near.join(parts.filter("far IS NOT NULL"), ["rank", "hash", "part"], "left")
+    return found.withColumns({"parent": F.coalesce("near", "far"), "times": F.col("near_times") + F.coalesce("far_times", F.lit(0))}).filter(
+        "parent IS NOT NULL").drop("part", "asked", "near", "far", "near_times", "far_times")
 
 
 def thread_places(links: DataFrame) -> DataFrame:

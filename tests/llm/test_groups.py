@@ -111,3 +111,24 @@ def test_conversations_from_quotes(spark):
     assert [found[i]["own_text"] for i in (2, 4, 5, 6, 9)] == ["With twine.", "Thanks!", "Good.", "Sew it.", ""]
     assert found[5]["chat_turn"] == "<|im_start|>user\nGood.<|im_end|>\n"
     assert quotations.link_quotations(rows.limit(0)).count() == 0
+
+
+def parents(spark, texts):
+    rows = spark.createDataFrame(list(texts.items()), "message_id long, text string")
+    return {r["message_id"]: r["parent_id"] for r in quotations.link_quotations(rows, role_col=None).collect()}
+
+
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_replies_join_the_latest_of_equal_openings(spark, partitions):
+    # Made-up messages: forty conversations that all open with the same words.
+    texts = {}
+    for i in range(0, 120, 3):
+        texts |= {i: "Hello!", i + 1: f"Number {i}?\n> Hello!", i + 2: f"Yes.\n> Number {i}?\n>> Hello!"}
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        assert parents(spark, texts) == {i: i - 1 if i % 3 else None for i in texts}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
