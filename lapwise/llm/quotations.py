@@ -31,9 +31,15 @@ def quote_levels(text: Column) -> Column:
 
 
 def level_text(lines: Column, level: int, introduction: str = INTRODUCTION) -> Column:
-    """The lines of one level, without the lines that introduce a deeper quote."""
-    kept = F.filter(lines, lambda line, i: (line["level"] == level) & ~(
-        F.trim(line["body"]).rlike(introduction) & (F.coalesce(F.get(lines, i + 1)["level"], F.lit(level)) > level)))
+    """The lines of one level, without the lines that introduce a deeper quote.
+
+    A blank line stands wherever lines of other levels came between, so that
+    passages answered one by one stay apart.
+    """
+    parted = F.transform(lines, lambda line, i: F.struct(line["level"].alias("level"), F.when(
+        F.trim(line["body"]).rlike(introduction) & (F.get(lines, i + 1)["level"] > line["level"]), F.lit(None)).when(
+        F.get(lines, i - 1)["level"] != line["level"], F.concat(F.lit("\n"), line["body"])).otherwise(line["body"]).alias("body")))
+    kept = F.filter(parted, lambda line: line["level"] == level)
     return F.btrim(F.array_join(F.transform(kept, lambda line: line["body"]), "\n"), F.lit(" \t\n\r"))
 
 

@@ -132,3 +132,11 @@ def test_replies_join_the_latest_of_equal_openings(spark, partitions):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_replies_between_quoted_passages(spark):
+    # Made-up messages: 3 answers two paragraphs of 1 in turn, 4 answers one of those answers, 5 shares a greeting with 2.
+    texts = {1: "Hi all,\n\nWho has twine?\n\nIt rains.\n\nWho has a boat?", 2: "Hi all,\n\nthe harbour is shut.",
+             3: "> Who has twine?\nI have.\n> Who has a boat?\nAnn has.", 4: "> Ann has.\nNo more.",
+             5: "> Hi all,\nHello.\n> Who has a boat?\nNot me."}
+    assert parents(spark, texts) == {1: None, 2: None, 3: 1, 4: 3, 5: 1}
