@@ -30,17 +30,22 @@ def quote_levels(text: Column) -> Column:
         F.regexp_replace(line, _MARKS + " ?", "").alias("body")))
 
 
-def level_text(lines: Column, level: int, introduction: str = INTRODUCTION) -> Column:
-    """The lines of one level, without the lines that introduce a deeper quote.
+def passages_apart(lines: Column, introduction: str = INTRODUCTION) -> Column:
+    """The lines without the text of those that introduce a deeper quote.
 
-    A blank line stands wherever lines of other levels came between, so that
-    passages answered one by one stay apart.
+    A blank line stands before each change of level, so that passages answered
+    one by one stay apart.
     """
-    parted = F.transform(lines, lambda line, i: F.struct(line["level"].alias("level"), F.when(
+    return F.transform(lines, lambda line, i: F.struct(line["level"].alias("level"), F.when(
         F.trim(line["body"]).rlike(introduction) & (F.get(lines, i + 1)["level"] > line["level"]), F.lit(None)).when(
         F.get(lines, i - 1)["level"] != line["level"], F.concat(F.lit("\n"), line["body"])).otherwise(line["body"]).alias("body")))
-    kept = F.filter(parted, lambda line: line["level"] == level)
-    return F.btrim(F.array_join(F.transform(kept, lambda line: line["body"]), "\n"), F.lit(" \t\n\r"))
+
+
+def level_texts(lines: Column) -> Column:
+    """The writer's own text, then the text of every quote level that the message has, from the latest to the oldest."""
+    levels = F.array_sort(F.array_union(F.array(F.lit(0)), F.transform(lines, lambda line: line["level"])))
+    return F.transform(levels, lambda level: F.btrim(F.array_join(F.transform(
+        F.filter(lines, lambda line: line["level"] == level), lambda line: line["body"]), "\n"), F.lit(" \t\n\r")))
 
 
 def normalised(text: Column) -> Column:
@@ -48,48 +53,60 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def _keys(said: Column, before: Column) -> Column:
+def _keys(said: Column, before: Column, level: Column) -> Column:
     """Hashes by which a passage is known, most telling first: with what it answers, by itself, and by paragraph."""
     whole, context = normalised(said), normalised(before)
     paragraphs = F.filter(F.transform(F.split(said, r"\n\s*\n"), normalised), lambda p: F.length(p) > 0)
-    return F.when(whole == "", F.array().cast("array<struct<rank:int,hash:bigint>>")).otherwise(F.concat(
-        F.array(F.struct(F.lit(0).alias("rank"), F.xxhash64(whole, context).alias("hash")),
-                F.struct(F.lit(1).alias("rank"), F.xxhash64(whole).alias("hash"))),
-        F.transform(F.array_distinct(paragraphs), lambda p: F.struct(F.lit(2).alias("rank"), F.xxhash64(p).alias("hash")))))
+
+    def key(rank: int, value: Column) -> Column:
+        return F.struct(level.cast("int").alias("level"), F.lit(rank).alias("rank"), value.alias("hash"))
+
+    keys = F.concat(F.array(key(0, F.xxhash64(whole, context)), key(1, F.xxhash64(whole))),
+                    F.transform(F.array_distinct(paragraphs), lambda p: key(2, F.xxhash64(p))))
+    # Quotes are often cut off at some depth, so the end of a deep one does not tell that its passage answered nothing.
+    cut = (level > 1) & (context == "")
+    return F.filter(keys, lambda k: (whole != "") & ~(cut & (k["rank"] == 0)))
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
-    """``id`` and ``parent`` of every message that quotes an earlier one; needs ``id``, ``own``, ``quoted`` and ``deeper``.
+    """``id`` and ``parent`` of every message that quotes an earlier one; needs ``id`` and ``texts`` by quote level.
 
     A passage that several messages said belongs to the latest of them before
-    the reply. The most telling match wins, then the passage that the fewest
-    messages had said, then the message with more passages, then the latest.
+    the reply. The shallowest level that finds a message wins, so a reply to a
+    missing message is linked with what that one answered. Passages that several
+    messages had said in other contexts, such as greetings, count only if no
+    level has a better one. Within a level the most telling match wins, then the
+    passage that the fewest had said, then the message with more passages, then
+    the latest.
     """
-    said = messages.select("id", F.lit(False).alias("asked"), F.explode(_keys(F.col("own"), F.col("quoted"))).alias("key"))
-    asked = messages.select("id", F.lit(True).alias("asked"), F.explode(_keys(F.col("quoted"), F.col("deeper"))).alias("key"))
-    found = latest_before(said.union(asked).select("id", "asked", "key.*"))
-    found = found.groupBy("id", "parent").agg(F.max(F.struct(-F.col("rank"), -F.col("times"))).alias("best"), F.count("*").alias("passages"))
+    texts = F.col("texts")
+    keys = F.flatten(F.transform(texts, lambda text, level: _keys(text, F.coalesce(F.get(texts, level + 1), F.lit("")), level)))
+    found = latest_before(messages.select("id", F.explode(keys).alias("key")).select("id", "key.*"))
+    sure = (F.col("rank") == 0) | (F.col("times") == 1)
+    match = F.struct(sure.alias("sure"), -F.col("level"), -F.col("rank"), -F.col("times"))
+    found = found.groupBy("id", "parent").agg(F.max(match).alias("best"), F.count("*").alias("passages"))
     return found.groupBy("id").agg(F.max_by("parent", F.struct("best", "passages", "parent")).alias("parent"))
 
 
 def latest_before(passages: DataFrame) -> DataFrame:
-    """Each asked passage with ``parent``, the latest smaller id that said it, and ``times``, how many smaller ids did.
+    """Each quoted passage with ``parent``, the latest smaller id that said it, and ``times``, how many smaller ids did.
 
+    Passages of level 0 are said, the others quoted.
     Passages come in parts of consecutive ids, so that one which very many
     messages share is never a single task's work. Within a part they are read in
     order; what earlier parts said is one row per passage and part.
     """
     passages = stored(passages.repartitionByRange("id").withColumn("part", F.spark_partition_id()), "passages")
-    speaker = F.when(~F.col("asked"), F.col("id"))
-    # A message's questions come before its own words, which it cannot answer.
-    inside = Window.partitionBy("rank", "hash", "part").orderBy("id", F.desc("asked")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    near = passages.select("*", F.max(speaker).over(inside).alias("near"), F.count(speaker).over(inside).alias("near_times")).filter("asked")
+    speaker = F.when(F.col("level") == 0, F.col("id"))
+    # A message's quotes come before its own words, which it cannot answer.
+    inside = Window.partitionBy("rank", "hash", "part").orderBy("id", F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = passages.select("*", F.max(speaker).over(inside).alias("near"), F.count(speaker).over(inside).alias("near_times")).filter("level > 0")
     earlier = Window.partitionBy("rank", "hash").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = passages.groupBy("rank", "hash", "part").agg(F.max(speaker).alias("last"), F.count(speaker).alias("said"))
     parts = parts.select("rank", "hash", "part", F.max("last").over(earlier).alias("far"), F.sum("said").over(earlier).alias("far_times"))
     found = near.join(parts.filter("far IS NOT NULL"), ["rank", "hash", "part"], "left")
     return found.withColumns({"parent": F.coalesce("near", "far"), "times": F.col("near_times") + F.coalesce("far_times", F.lit(0))}).filter(
-        "parent IS NOT NULL").drop("part", "asked", "near", "far", "near_times", "far_times")
+        "parent IS NOT NULL").drop("part", "near", "far", "near_times", "far_times")
 
 
 def thread_places(links: DataFrame) -> DataFrame:
@@ -111,7 +128,7 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
                     template: str = CHAT_TURN) -> DataFrame:
     """One row per message: its conversation, its place in reply order, and its text without quotes.
 
-    Columns: the id, ``parent_id`` (null if nothing earlier is quoted),
+    Columns: the id, ``parent_id`` (the latest known message that is quoted, null if there is none),
     ``conversation_id`` (the id of the first message), ``position`` (replies since
     then), ``role``, ``own_text`` and ``chat_turn``. A conversation in order is
     its rows by ``position`` and id; where several messages answer one, they
@@ -121,11 +138,12 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
     """
     role = F.coalesce(F.col(role_col).cast("string"), F.lit("user")) if role_col else F.lit("user")
     rows = messages.select(F.col(id_col).alias("id"), role.alias("role"), quote_levels(F.col(text_col).cast("string")).alias("lines"))
-    rows = rows.select("id", "role", *(level_text(F.col("lines"), level).alias(name)
-                                       for level, name in enumerate(("own", "quoted", "deeper")))).filter("id IS NOT NULL")
-    rows = stored(rows.groupBy("id").agg(F.min(F.struct("role", "own", "quoted", "deeper")).alias("row")).select("id", "row.*"), "messages")
+    rows = rows.filter("id IS NOT NULL").select("id", "role", passages_apart(F.col("lines")).alias("lines"))
+    rows = rows.select("id", "role", level_texts(F.col("lines")).alias("texts"))
+    rows = stored(rows.groupBy("id").agg(F.min(F.struct("role", "texts")).alias("row")).select("id", "row.*"), "messages")
     links = stored(reply_links(rows), "replies")
-    turn = F.replace(F.replace(F.lit(template), F.lit("{role}"), F.col("role")), F.lit("{text}"), F.col("own"))
+    own = F.col("texts")[0]
+    turn = F.replace(F.replace(F.lit(template), F.lit("{role}"), F.col("role")), F.lit("{text}"), own)
     return rows.join(links, "id", "left").join(thread_places(links), "id", "left").select(
         F.col("id").alias(id_col), F.col("parent").alias("parent_id"), F.coalesce("root", "id").alias("conversation_id"),
-        F.coalesce("depth", F.lit(0)).cast("long").alias("position"), "role", F.col("own").alias("own_text"), turn.alias("chat_turn"))
+        F.coalesce("depth", F.lit(0)).cast("long").alias("position"), "role", own.alias("own_text"), turn.alias("chat_turn"))

@@ -140,3 +140,11 @@ def test_replies_between_quoted_passages(spark):
              3: "> Who has twine?\nI have.\n> Who has a boat?\nAnn has.", 4: "> Ann has.\nNo more.",
              5: "> Hi all,\nHello.\n> Who has a boat?\nNot me."}
     assert parents(spark, texts) == {1: None, 2: None, 3: 1, 4: 3, 5: 1}
+
+
+def test_replies_to_missing_messages(spark):
+    # Made-up messages: 2, 5 and 9 are missing, 6 is empty; 8 and 10 share their greeting with 9.
+    texts = {1: "Is the ferry late?", 3: "When?\n> It is.\n>> Is the ferry late?", 4: "At noon.\n> When?\n>> It is.\n>>> Is the ferry late?",
+             6: "", 7: "Good.\n> \n>> Sure?\n>>> At noon.\n>>>> When?", 8: "Dear all,\n\nlunch is ready.", 10: "Dear all,\n\nlunch is over.",
+             11: "So be it.\n> Dear all,\n>\n> no ferry.\n>> At noon."}
+    assert parents(spark, texts) == {1: None, 3: 1, 4: 3, 6: None, 7: 4, 8: None, 10: None, 11: 4}
