@@ -91,10 +91,10 @@ def reply_links(messages: DataFrame) -> DataFrame:
 def latest_before(passages: DataFrame) -> DataFrame:
     """Each quoted passage with ``parent``, the latest smaller id that said it, and ``times``, how many smaller ids did.
 
-    Passages of level 0 are said, the others quoted.
-    Passages come in parts of consecutive ids, so that one which very many
-    messages share is never a single task's work. Within a part they are read in
-    order; what earlier parts said is one row per passage and part.
+    Passages of level 0 are said, the others quoted. They come in parts
+    of consecutive ids, so that one which very many messages share is never a
+    single task's work. Within a part they are read in order; what earlier parts
+    said is one row per passage and part.
     """
     passages = stored(passages.repartitionByRange("id").withColumn("part", F.spark_partition_id()), "passages")
     speaker = F.when(F.col("level") == 0, F.col("id"))
