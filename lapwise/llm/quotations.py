@@ -53,19 +53,27 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def _keys(said: Column, before: Column, level: Column) -> Column:
-    """Hashes by which a passage is known, most telling first: with what it answers, by itself, and by paragraph."""
-    whole, context = normalised(said), normalised(before)
-    paragraphs = F.filter(F.transform(F.split(said, r"\n\s*\n"), normalised), lambda p: F.length(p) > 0)
+def passage_keys(messages: DataFrame) -> DataFrame:
+    """``id``, ``level``, ``rank`` and ``hash`` of all passages in ``texts``, which holds one text for each quote level.
 
-    def key(rank: int, value: Column) -> Column:
-        return F.struct(level.cast("int").alias("level"), F.lit(rank).alias("rank"), value.alias("hash"))
-
-    keys = F.concat(F.array(key(0, F.xxhash64(whole, context)), key(1, F.xxhash64(whole))),
-                    F.transform(F.array_distinct(paragraphs), lambda p: key(2, F.xxhash64(p))))
+    A passage is known, most telling first, with what it answers, by itself, and
+    by paragraph.
+    """
+    texts = F.col("texts")
+    levels = F.transform(texts, lambda text, level: F.struct(
+        level.cast("int").alias("level"), text.alias("said"), F.coalesce(F.get(texts, level + 1), F.lit("")).alias("before")))
+    rows = messages.select("id", F.explode(levels).alias("at")).select("id", "at.*").filter("said <> ''")
+    rows = rows.select("id", "level", "said", normalised(F.col("said")).alias("whole"), normalised(F.col("before")).alias("context"))
     # Quotes are often cut off at some depth, so the end of a deep one does not tell that its passage answered nothing.
-    cut = (level > 1) & (context == "")
-    return F.filter(keys, lambda k: (whole != "") & ~(cut & (k["rank"] == 0)))
+    complete = (F.col("level") < 2) | (F.col("context") != "")
+
+    def key(rank: int, *values: Column | str) -> Column:
+        return F.struct(F.lit(rank).alias("rank"), F.xxhash64(*values).alias("hash"))
+
+    paragraphs = F.filter(F.transform(F.split("said", r"\n\s*\n"), normalised), lambda p: p != "")
+    keys = F.concat(F.array(key(1, "whole")), F.when(complete, F.array(key(0, "whole", "context"))).otherwise(F.array()),
+                    F.transform(F.array_distinct(paragraphs), lambda p: key(2, p)))
+    return rows.filter("whole <> ''").select("id", "level", F.explode(keys).alias("key")).select("id", "level", "key.*")
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
@@ -79,9 +87,7 @@ def reply_links(messages: DataFrame) -> DataFrame:
     passage that the fewest had said, then the message with more passages, then
     the latest.
     """
-    texts = F.col("texts")
-    keys = F.flatten(F.transform(texts, lambda text, level: _keys(text, F.coalesce(F.get(texts, level + 1), F.lit("")), level)))
-    found = latest_before(messages.select("id", F.explode(keys).alias("key")).select("id", "key.*"))
+    found = latest_before(stored(passage_keys(messages), "passages"))
     sure = (F.col("rank") == 0) | (F.col("times") == 1)
     match = F.struct(sure.alias("sure"), -F.col("level"), -F.col("rank"), -F.col("times"))
     found = found.groupBy("id", "parent").agg(F.max(match).alias("best"), F.count("*").alias("passages"))
@@ -96,7 +102,7 @@ def latest_before(passages: DataFrame) -> DataFrame:
     single task's work. Within a part they are read in order; what earlier parts
     said is one row per passage and part.
     """
-    passages = stored(passages.repartitionByRange("id").withColumn("part", F.spark_partition_id()), "passages")
+    passages = stored(passages.repartitionByRange("id").withColumn("part", F.spark_partition_id()), "passage-parts")
     speaker = F.when(F.col("level") == 0, F.col("id"))
     # A message's quotes come before its own words, which it cannot answer.
     inside = Window.partitionBy("rank", "hash", "part").orderBy("id", F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
