@@ -18,8 +18,13 @@ from lapwise.llm.common import held_out, stored, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without a letter and texts about equally near to two languages."""
+    """Drops texts without a letter and texts about equally near to two languages.
+
+    Without labelled texts to learn from, languages are not told apart and every text with a letter stays.
+    """
     model = language.fit_languages(docs.filter(~held_out(F.col("doc_id"))))
+    if model is None:
+        return docs.filter(F.col("text").cast("string").rlike(r"\p{L}"))
     found = language.language_of(model, F.col("text").cast("string"))
     return docs.filter((found["lang_pred"] != language.UNDETERMINED) & ~found["ambiguous"])
 
