@@ -8,6 +8,8 @@ pieces. ``run`` applies all stages to the documents table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,18 +38,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of those with equal texts, and one row of those that repeat an id."""
-    marks = exact_dedup.mark_duplicates(docs)
-    marks = stored(marks.select("doc_id", "kept"), "copies")
-    if not marks.groupBy("doc_id").count().filter("count > 1").isEmpty():
-        docs = docs.dropDuplicates(["doc_id"])
-    return _without(docs, marks)
+    """Keeps one document of those with equal texts."""
+    return _kept(docs, exact_dedup.mark_duplicates, "copies")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    marks = near_dedup.near_duplicates(docs, percent=80)
-    return _without(docs, stored(marks.select("doc_id", "kept"), "near-copies"))
+    return _kept(docs, partial(near_dedup.near_duplicates, percent=80), "near-copies")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +53,13 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_texts(docs, path, with_ids=False)
 
 
-def _without(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    return docs.join(broadcast_if_small(marks.filter("NOT kept").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+def _kept(docs: DataFrame, mark: Callable[..., DataFrame], name: str) -> DataFrame:
+    """The documents that ``mark`` keeps; if ids repeat or are missing, rows are told apart by numbers of their own."""
+    rows, key = docs, "doc_id"
+    if not docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
+        rows, key = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered"), "row_number"
+    marks = stored(mark(rows, id_col=key).select(key, "kept"), name)
+    return rows.join(broadcast_if_small(marks.filter("NOT kept").select(key)), key, "left_anti").select(docs.columns)
 
 
 STAGES = [
