@@ -55,7 +55,8 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     flip, factor = _SEEDS[:COORDINATES, None], _SEEDS[COORDINATES:, None] | np.uint64(1)
     for at in range(0, len(shingles), 4096):
         np.minimum(out, ((shingles[None, at:at + 4096] ^ flip) * factor).min(axis=1), out=out)
-    return (out >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    # Minima of long texts begin with zeros; mixed, all 32 bits tell them apart.
+    return (mix(out) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def text_signatures(docs: DataFrame, text_col: str, id_col: str, words: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from lapwise.llm import exact_dedup, near_dedup, quotations
@@ -76,6 +77,12 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, block):
     assert all(found[i]["n_shingles"] == len(shingles(t)) and found[i]["kept"] == (expected[i] == i) for i, t in enumerate(texts))
 
 
+def test_signatures_of_unrelated_long_texts_differ():
+    rng = np.random.default_rng(29)
+    found = np.concatenate([near_dedup.signature(rng.integers(0, 2**64, 100_000, dtype=np.uint64)) for _ in range(40)])
+    assert len(np.unique(found)) == len(found)
+
+
 def test_near_copies_of_nothing(spark):
     assert near_dedup.near_duplicates(documents(spark, [])).count() == 0
     assert [r["kept"] for r in near_dedup.near_duplicates(documents(spark, [None, "", None])).collect()] == [True] * 3
