@@ -20,6 +20,7 @@ from lapwise.operators import pit_loss as pl
 from lapwise.operators import summaries as summ
 from lapwise.plans import bootstrap as boot
 from lapwise.plans import candidates as cand
+from lapwise.plans import optimal
 from lapwise.plans import ranking as rank
 from lapwise.plans import scoring
 from lapwise.session import ensure_checkpoint_dir, new_output_dir
@@ -408,9 +409,24 @@ def plan_totals(spark: SparkSession, root: str) -> DataFrame:
         *RUN, "stints", "strategy", "total_time_s", "pit_loss_s", "stops", "laps_scored")
 
 
+def _run_terms(spark: SparkSession, root: str, features: DataFrame, model: M.RidgeModel) -> DataFrame:
+    """What the plans' times of each run depend on, spread evenly over the cluster."""
+    runs = summ.run_catalog(features).join(summ.available_compounds(features), RUN, "inner")
+    terms = optimal.run_terms(runs, features, model, stop_costs(spark, root))
+    return terms.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *RUN)
+
+
+def _top_of(terms: DataFrame, n: int) -> DataFrame:
+    return rank.top_plans(optimal.fastest_plans(terms, n), n).checkpoint()
+
+
 def _top(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return rank.top_plans(plan_totals_of(spark, root), n).checkpoint()
+    return _top_of(_run_terms(spark, root, *_holdout(spark, root)), n)
+
+
+def optimal_tyre_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and number of stops, the fastest plan over every possible stop lap."""
+    return optimal.optimal_plans(_run_terms(spark, root, *_holdout(spark, root)))
 
 
 def top_plans(spark: SparkSession, root: str) -> DataFrame:
@@ -434,8 +450,8 @@ def ranking_insights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stint_shares(spark: SparkSession, root: str) -> DataFrame:
-    features = features_cut(spark, root)
-    return rank.stint_shares(_top(spark, root, 10), summ.run_catalog(features))
+    features, model = _holdout(spark, root)
+    return rank.stint_shares(_top_of(_run_terms(spark, root, features, model), 10), summ.run_catalog(features))
 
 
 def plan_intervals_fixed(spark: SparkSession, root: str) -> DataFrame:
@@ -453,9 +469,8 @@ def custom_plan_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def run_case_report(spark: SparkSession, root: str) -> DataFrame:
     features, model = _holdout(spark, root)
-    ingested = _ingested_no_weather(spark, root)
-    summary = pl.estimate_pit_loss(ingested)
-    best = rank.best_plan(_top(spark, root, 1))
+    summary = pl.estimate_pit_loss(_ingested_no_weather(spark, root))
+    best = rank.best_plan(_top_of(_run_terms(spark, root, features, model), 1))
     return rank.run_case_report(features, M.predict(model, features, "ridge"), summary, best)
 
 
