@@ -73,27 +73,35 @@ LABELLED_BLOCKS = """
 2 0.0 30 0.0 14 0.0 0 1 0 1
 6 0.5 50 0.0 50 0.0 0 1 0 1
 20 0.4 50 0.1 50 0.0 0 1 0 1
-4 1.0 60 0.0 5 1.0 0 1 0 0
-6 1.0 5 1.0 4 1.0 0 1 0 0
-3 1.0 4 1.0 12 0.0 0 1 0 0
+4 1.0 60 0.0 5 1.0 0 1 0 1
+6 1.0 5 1.0 4 1.0 0 1 0 1
+3 1.0 4 1.0 12 0.0 0 1 0 1
+2 1.0 9 0.0 40 0.0 0 1 0 1
+5 1.0 0 0.0 8 0.0 0 1 0 1
 1 1.0 0 0.0 1 1.0 0 0 0 0
 2 1.0 1 1.0 2 1.0 0 0 0 0
 3 1.0 2 1.0 9 0.0 0 0 0 0
 12 0.9 3 1.0 4 0.8 0 0 0 0
+3 0.7 0 0.0 60 0.0 0 0 0 0
+5 0.6 3 0.0 40 0.0 0 0 0 0
+2 1.0 0 0.0 50 0.0 0 0 0 0
 30 0.8 12 0.9 10 0.9 0 0 0 0
 5 0.0 2 1.0 3 1.0 0 0 0 0
 4 0.0 3 1.0 4 0.0 0 0 0 0
 6 0.0 4 0.0 3 1.0 0 0 0 0
 5 0.0 60 0.0 0 0.0 0 0 0 0
 7 0.2 50 0.0 0 0.0 0 0 0 0
-5 0.0 5 0.0 0 0.0 0 0 0 0
-3 0.0 2 0.0 4 0.0 0 0 0 0
+5 0.0 5 0.0 0 0.0 0 0 0 1
+9 0.0 8 0.0 0 0.0 0 0 0 1
+4 0.0 12 0.0 0 0.0 0 0 0 1
+3 0.0 2 0.0 4 0.0 0 0 0 1
+4 0.0 0 0.0 5 0.0 0 0 0 1
 1 0.0 0 0.0 0 0.0 0 0 0 1
 3 0.0 0 0.0 0 0.0 0 0 0 1
 8 0.0 0 0.0 0 0.0 0 0 0 1
 15 0.1 0 0.0 0 0.0 0 0 0 1
-6 0.0 6 0.0 7 0.0 0 0 0 0
-4 0.3 8 0.0 5 0.0 0 0 0 0
+6 0.0 6 0.0 7 0.0 0 0 0 1
+4 0.3 8 0.0 5 0.0 0 0 0 1
 8 0.0 3 0.0 2 1.0 0 0 0 0
 40 0.0 5 0.0 60 0.0 0 0 0 1
 70 0.0 40 0.0 55 0.1 0 0 0 1
@@ -129,6 +137,9 @@ _FURNITURE_NAMES = re.compile(
     r"navigation|newsletter|notices?|overlay|pager|pagination|popup|promo\w*|recommended|related|replies|responses|"
     r"search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|subscription|tags|toolbar|topbar|widgets?|"
     r"complementary)(?=$|[\s_-])", re.I)
+#: Names that tell what an element has, not what it is, and names of the wrapper around an article's title.
+_NOT_ITS_OWN = re.compile(r"(?:^|(?<=\s))(?:\S*[_-])?(?:has|no|not|with|without)[_-]\S+", re.I)
+_TITLE_NAMES = re.compile(r"(?:^|(?<=\s))(?:article|content|entry|page|post|story)[_-]+header(?=$|\s)", re.I)
 _ARTICLE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:article|articlebody|content|entry|main|post|story)(?=$|[\s_-])", re.I)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -148,13 +159,13 @@ class _Blocks:
 
     def __init__(self) -> None:
         self.rows: list[tuple[str, int, int, bool, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, bool, bool]] = []
         self.parts: list[str] = []
         self.link_parts: list[str] = []
         self.in_link = False
 
     def state(self) -> tuple[bool, bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False, False)
+        return self.open[-1][1:4] if self.open else (False, False, False)
 
     def text(self, chunk: str) -> None:
         if chunk:
@@ -183,28 +194,31 @@ class _Blocks:
                 self.open.pop()
             if tag not in _VOID:
                 self.open.append((tag, *self.inherit(tag, attributes)))
-        elif attributes and self.named(attributes) == "furniture":
+        elif attributes and self.named(attributes) in ("furniture", "title"):
             # An inline element, such as a span, that is named as furniture is a block of its own.
             self.end_block()
             self.open.append((tag, *self.inherit(tag, attributes)))
 
     def named(self, attributes: str) -> str:
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-        if _HIDDEN.search(attributes) or names and _FURNITURE_NAMES.search(names):
+        names = _NOT_ITS_OWN.sub("", " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)))
+        if _HIDDEN.search(attributes) or names and _FURNITURE_NAMES.search(_TITLE_NAMES.sub("", names)):
             return "furniture"
+        if names and _TITLE_NAMES.search(names):
+            return "title"
         return "article" if names and _ARTICLE_NAMES.search(names) else ""
 
-    def inherit(self, tag: str, attributes: str) -> tuple[bool, bool, bool]:
+    def inherit(self, tag: str, attributes: str) -> tuple[bool, bool, bool, bool]:
         furniture, article, heading = self.state()
         name = self.named(attributes) if attributes else ""
         if tag in _ARTICLE_TAGS or tag in ("body", "html"):
             # Themes name whole pages and articles after their widgets, so only hidden ones are furniture.
             name = "furniture" if _HIDDEN.search(attributes) else ""
-        own = tag in _FURNITURE_TAGS or name == "furniture"
-        if tag in _HEADINGS and article and self.open and self.open[-1][0] == "header" and name != "furniture":
+        own = tag in _FURNITURE_TAGS or name in ("furniture", "title")
+        if tag in _HEADINGS and article and self.open and self.open[-1][4] and name != "furniture":
             # A title in the article's own header belongs to the article.
             own, furniture = False, any(x[1] for x in self.open[:-1])
-        return furniture or own, article or tag in _ARTICLE_TAGS or name == "article", heading or tag in _HEADINGS
+        return furniture or own, article or tag in _ARTICLE_TAGS or name in ("article", "title"), heading or tag in _HEADINGS, \
+            tag == "header" or name == "title"
 
     def end(self, tag: str) -> None:
         if tag == "a":

@@ -4,7 +4,9 @@ Every pair of neighbouring words is hashed and joined to the same pairs of the
 known statements. A match at text position p and statement position s votes for
 the diagonal p - s: all pairs of one occurrence vote alike. Votes of
 neighbouring diagonals, which words put in or left out produce, are merged, and
-a span counts if enough of the statement stands in it. DataFrame functions only.
+a span counts if enough of the statement stands in it, counting each place of the
+statement once. Much of a notice is common to several licenses, so enough of the
+pairs that no other license has must be there too. DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ NOTICES = (
     ("public-domain", "this work is released into the public domain"),
 )
 
-#: Share of a notice's word pairs that must be found, and the largest step between merged diagonals.
+#: Share of a notice's word pairs, and of those that only this license has, that must be found, and the largest step between merged diagonals.
 ENOUGH, STEP = 0.6, 2
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -55,13 +57,19 @@ def pair_hashes(words: Column) -> Column:
 
 
 def statement_pairs(spark: SparkSession, phrases: tuple = PHRASES, notices: tuple = NOTICES) -> DataFrame:
-    """One row per word pair of each statement: its hash, place, and what it takes to find the statement."""
+    """One row per word pair of each statement: its hash, place, whether it is ``telling`` (no other label has it), and their numbers.
+
+    Found places are kept as bits of a number, so a statement has at most 64 pairs.
+    """
     rows = [(i, label, text, exact) for i, (label, text, exact) in enumerate(
         [(*p, True) for p in phrases] + [(*n, False) for n in notices])]
     found = spark.createDataFrame(rows, "statement int, label string, text string, exact boolean")
     found = found.withColumn("words", words_of(F.col("text"))).withColumn("pairs", F.size("words") - 1)
     found = found.select("statement", "label", "exact", "pairs", F.posexplode(pair_hashes(F.col("words"))).alias("place", "pair"))
-    return found.filter("place < pairs")
+    # The statements are a handful of rows.
+    same, own = Window.partitionBy("pair"), Window.partitionBy("statement")
+    found = found.filter("place < pairs").withColumn("telling", F.min("label").over(same) == F.max("label").over(same))
+    return found.withColumn("telling_pairs", F.count_if("telling").over(own))
 
 
 def license_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", phrases: tuple = PHRASES,
@@ -83,24 +91,23 @@ def license_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
     placed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), F.posexplode(pairs).alias("at", "pair"))
     known = statement_pairs(spark, phrases, notices).unionByName(
         spark.range(1).select(F.lit(-1).alias("statement"), F.lit(None).cast("string").alias("label"), F.lit(True).alias("exact"),
-                              F.lit(1).alias("pairs"), F.lit(0).alias("place"), end.alias("pair")))
-    votes = placed.join(F.broadcast(known), "pair").select("id", "text_key", "statement", "label", "exact", "pairs", "at",
-                                                           (F.col("at") - F.col("place")).alias("diagonal"))
+                              F.lit(1).alias("pairs"), F.lit(0).alias("place"), end.alias("pair"), F.lit(False).alias("telling"),
+                              F.lit(0).cast("long").alias("telling_pairs")))
+    votes = placed.join(F.broadcast(known), "pair").select("id", "text_key", "statement", "label", "exact", "pairs", "telling_pairs", "at",
+                                                           "telling", F.expr("shiftleft(1L, place)").alias("bit"), (F.col("at") - F.col("place")).alias("diagonal"))
     document = ["id", "text_key"]
-    statement = [*document, "statement", "label", "exact", "pairs"]
+    statement = [*document, "statement", "label", "exact", "pairs", "telling_pairs"]
     diagonals = votes.groupBy(*statement, "diagonal").agg(
-        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
+        F.bit_or("bit").alias("found"), F.bit_or(F.when(F.col("telling"), F.col("bit"))).alias("told"), F.min("at").alias("first"), F.max("at").alias("last"))
     # Neighbouring diagonals are one span, unless the statement must stand word for word.
     order = Window.partitionBy(*document, "statement").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > STEP)
-    # Repeated rows vote alike, and each has one end, so the ends' votes tell how often every vote was cast.
-    copies = F.max(F.when(F.col("statement") == -1, F.col("votes"))).over(Window.partitionBy(*document))
     spans = (diagonals.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(order))
-             .withColumn("votes", F.col("votes") / copies)
-             .groupBy(*statement, "span").agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last")))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
-    verified = F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise(
-        (share >= ENOUGH) & (F.col("last") - F.col("first") < 2 * F.col("pairs")))
+             .groupBy(*statement, "span").agg(F.bit_or("found").alias("found"), F.bit_or("told").alias("told"), F.min("first").alias("first"), F.max("last").alias("last")))
+    share = F.bit_count("found") / F.col("pairs")
+    told = F.coalesce(F.bit_count("told"), F.lit(0)) >= ENOUGH * F.col("telling_pairs")
+    verified = F.when(F.col("exact"), share == 1).otherwise(
+        (share >= ENOUGH) & told & (F.col("last") - F.col("first") < 2 * F.col("pairs")))
     is_end = F.col("statement") == -1
     return spans.filter(verified).select(
         F.col("id").alias(id_col), "text_key", F.when(is_end, F.col("first")).cast("long").alias("n_words"), "label",

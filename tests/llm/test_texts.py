@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -48,6 +49,19 @@ def test_pages_without_named_parts_use_words_and_links():
     assert extract.main_text(page, tree) == f"{LONG.strip()}\n\nFine.\n\n{LONG.strip()}"
 
 
+def test_names_of_wrappers_and_lone_links_lose_no_text():
+    tree = extract.fit_block_tree()
+    p = f"<p>{LONG}</p>"
+    for page in (f'<div class="site has-sidebar">{p}</div>', f'<div id="content" class="no-sidebar">{p}</div>', f'<div class="page--with-menu">{p}</div>'):
+        assert extract.main_text(page, tree) == LONG.strip()
+    for name in ("entry-header", "post-header"):
+        page = f'<div class="post"><div class="{name}"><h1>Storm</h1><span>By Ann, 3 May</span></div>{p}</div><div class="header"><h2>Site</h2></div>'
+        assert extract.main_text(page, tree) == f"Storm\n\n{LONG.strip()}"
+    page = f'<article>{p}<ul><li><a href="/a">First boat</a></li><li>Nets</li></ul><table><tr><td><a href="/b">Port</a></td><td>7</td></tr></table>{p}</article>'
+    assert extract.main_text(page, tree).split("\n\n")[1:-1] == ["First boat", "Nets", "Port", "7"]
+    assert extract.main_text("<p>The fleet is home.</p><p>All crews are well.</p>", tree) == "The fleet is home.\n\nAll crews are well."
+
+
 def test_byte_bpe_equals_the_library_and_decodes_exactly(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
@@ -62,6 +76,28 @@ def test_byte_bpe_equals_the_library_and_decodes_exactly(spark):
     assert byte_bpe.encode_texts(documents(spark, []), path).count() == 0
 
 
+def test_every_notice_gets_its_own_label_only(spark):
+    own = [(label, f"Note. {text}. End.") for label, text in licenses.NOTICES]
+    own += [("apache", "This work is licensed under the Apache License, Version 2.0."), ("mit", "This work is licensed under the MIT License."),
+            ("", "This work is licensed under the Mozilla Public License."), ("", "the MIT the MIT the MIT the MIT"),
+            ("gpl", "This work is licensed under the GNU General Public License, version 3"), ("", "this work is licensed under the terms of the owner")]
+    found = by_id(licenses.scan_licenses(documents(spark, [t for _, t in own])))
+    assert [found[i]["labels"] for i in range(len(own))] == [label for label, _ in own]
+
+
+def test_phrases_equal_a_plain_scan(spark):
+    rng = random.Random(8)
+    words = ["cc", "by", "CC-BY", "general", "public", "license", "All", "rights", "reserved", "é", "x"]
+    texts = ["".join(rng.choice(words) + rng.choice([" ", "-", ".\n"]) for _ in range(rng.randint(0, 60))) for _ in range(150)]
+    found = by_id(licenses.scan_licenses(documents(spark, texts)))
+    for i, text in enumerate(texts):
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        at = [(k, label) for label, phrase in licenses.PHRASES for k in range(len(own)) if own[k:k + len(phrase.split())] == phrase.split()]
+        places = [k for k, _ in at]
+        assert (found[i]["n_words"], found[i]["n_base"], found[i]["base_labels"]) == (len(own), len(at), ",".join(sorted({label for _, label in at})))
+        assert (found[i]["first_word"], found[i]["last_word"]) == ((min(places), max(places)) if places else (None, None))
+
+
 def test_license_phrases_and_notices(spark):
     texts = [None, "", "CC-BY 4.0 and cc by", "General public; LICENSE general public license. All rights reserved", "general license public",
              "Hereby permission is granted, free of charge, to any person obtaining one copy of this software",
