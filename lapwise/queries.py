@@ -474,6 +474,19 @@ def run_case_report(spark: SparkSession, root: str) -> DataFrame:
     return rank.run_case_report(features, M.predict(model, features, "ridge"), summary, best)
 
 
+def run_case_report_boosted(spark: SparkSession, root: str) -> DataFrame:
+    """The run report with the boosted-tree model; plans pay the race's median stop cost for every stop."""
+    features, model = _boosted_holdout(spark, root)
+    summary = pl.estimate_pit_loss(_ingested_no_weather(spark, root)).checkpoint()
+    costs = summary.select(*RACE, F.coalesce("pit_loss_median", F.lit(pl.DEFAULT_STOP_COST_S)).alias("centre_s"))
+    runs = summ.run_catalog(features).join(summ.available_compounds(features), RUN, "inner")
+    totals = scoring.plan_totals(_candidates(spark, runs), features, boosted_scorer(model, features), costs, ["strategy"])
+    best = rank.best_plan(rank.top_plans(totals, 1)).checkpoint()
+    report = rank.run_case_report(features, boosted.predict(model, features, "hgb"), summary, best)
+    return report.join(best.select(*RUN, F.col("stints").alias("best_stints")), RUN, "left").select(
+        *RUN, "laps", "actual_total_s", "predicted_total_s", "pit_loss_median_s", "stints", "best_plan", "best_stints", "best_total_s")
+
+
 # Bootstrap ---------------------------------------------------------------------
 
 def residual_pools(spark: SparkSession, root: str) -> DataFrame:
@@ -582,6 +595,14 @@ def _boosted_holdout(spark: SparkSession, root: str, max_iter: int = boosted.MAX
     return features, boosted.fit_boosted(M.training_laps(features), SEASON, max_iter)
 
 
+def fit_boosted_early_stop(spark: SparkSession, root: str) -> DataFrame:
+    """The boosted-tree model's errors after every tree; the kept trees are stored as 'hgb' for later scoring."""
+    _, model = _boosted_holdout(spark, root)
+    kept = boosted.BoostedModel(model.group, model.fills, model.trees.filter("kept"))
+    kept.save(new_output_dir(spark, "lap_models") + "/hgb")
+    return model.trees.drop("nodes")
+
+
 def predict_boosted_holdout(spark: SparkSession, root: str) -> DataFrame:
     features, model = _boosted_holdout(spark, root)
     return boosted.predict(model, M.test_laps(features)).select(*M.PREDICTION_COLUMNS)
@@ -612,9 +633,9 @@ def train_lap_models(spark: SparkSession, root: str) -> DataFrame:
     """Fit both models, store them with their holdout metrics; returns the stored metrics.
 
     The ridge model is stored as its fill values and weights, the boosted
-    model as one MLlib pipeline per series-season, and the metrics as JSON
-    lines per series and season, all under a fresh folder of the shared
-    storage named in ``model_path``.
+    model as its fill values and trees, and the metrics as JSON lines per series
+    and season, all under a fresh folder of the shared storage named in
+    ``model_path``.
     """
     out = new_output_dir(spark, "lap_models")
     ridge, trees, pred = _both_predictions(spark, root)
@@ -627,7 +648,7 @@ def train_lap_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_backtest_boosted(spark: SparkSession, root: str, max_iter: int = boosted.MAX_ITER) -> DataFrame:
-    """Refit the boosted-tree pipeline per backtest fold of every series-season; errors per fold."""
+    """Refit the boosted trees per backtest fold of every series-season; errors per fold."""
     features = features_cut(spark, root)
     folds = ev.rolling_splits(features)
     group = SEASON + ["fold_end"]
@@ -638,9 +659,9 @@ def rolling_backtest_boosted(spark: SparkSession, root: str, max_iter: int = boo
     return ev.fold_metrics(boosted.predict(model, test), folds, group)
 
 
-def boosted_scorer(model: boosted.BoostedModel):
+def boosted_scorer(model: boosted.BoostedModel, races: DataFrame):
     def score(df: DataFrame) -> DataFrame:
-        return model.score(df).withColumn("pred_s", F.col("pred_delta") + F.col("race_median_s"))
+        return model.score(df, races).withColumn("pred_s", F.col("pred_delta") + F.col("race_median_s"))
 
     return score
 
@@ -649,6 +670,6 @@ def simulate_boosted_plans(spark: SparkSession, root: str, n: int = 10) -> DataF
     """The fastest ``n`` candidate plans per run, scored with the boosted-tree model."""
     features, model = _boosted_holdout(spark, root)
     runs = summ.run_catalog(features).join(summ.available_compounds(features), RUN, "inner")
-    totals = scoring.plan_totals(_candidates(spark, runs), features, boosted_scorer(model),
+    totals = scoring.plan_totals(_candidates(spark, runs), features, boosted_scorer(model, features),
                                  stop_costs(spark, root), ["strategy"])
     return rank.top_plans(totals, n)
