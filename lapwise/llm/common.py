@@ -75,18 +75,24 @@ def word_hashes(text: str, signs: bool = False) -> np.ndarray:
     over its bytes, read as the difference of two running sums, so the cost is a
     few array passes however long the text is.
     """
-    raw = _LOWER[np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)]
+    return hashed_words(text.encode("utf-8", "surrogatepass"), signs)[0]
+
+
+def hashed_words(text: bytes, signs: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The :func:`word_hashes` of UTF-8 text, and where each word starts and ends."""
+    raw = _LOWER[np.frombuffer(text, dtype=np.uint8)]
     solid = np.concatenate(([False], ~(_SIGNS if signs else _SPACE)[raw], [False]))
     edges = np.flatnonzero(solid[1:] != solid[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.empty(0, dtype=np.uint64)
-    raw, starts, ends = raw[starts[0]:ends[-1]], starts - starts[0], ends - starts[0]
+        return np.empty(0, dtype=np.uint64), starts, ends
+    first = starts[0]
+    raw, starts, ends = raw[first:ends[-1]], starts - first, ends - first
     # A byte weighs by its place in its word, so equal words weigh alike wherever they stand.
     place = np.arange(len(raw)) - np.repeat(starts, np.diff(np.append(starts, len(raw))))
     values = _BYTE_VALUES[raw] * _powers(int(place.max()) + 1)[place]
     running = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)))
-    return mix(running[ends] - running[starts] + (ends - starts).astype(np.uint64))
+    return mix(running[ends] - running[starts] + (ends - starts).astype(np.uint64)), starts + first, ends + first
 
 
 def _powers(n: int) -> np.ndarray:

@@ -9,31 +9,67 @@ a long one, so sequences are full and most examples stay whole.
 
 from __future__ import annotations
 
+import json
 import os
-import struct
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.llm.common import table
+from lapwise.llm.common import hashed_words, table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 #: Limits of one sequence, the id that ends every example, and the examples that wait in a task.
 MAX_TOKENS, MAX_SEGMENTS, MAX_LOSS_TOKENS, END_ID, WAITING = 2048, 256, 2048, 1, 512
 
-#: Encoded words that a worker remembers before it starts anew, and the longest word worth remembering.
-MEMORY_WORDS, MEMORY_LENGTH = 1_500_000, 64
+#: Token ids that a worker remembers before it starts anew, and the bytes of text that it looks up at once.
+MEMORY_IDS, PIECE_BYTES = 8_000_000, 1 << 20
+
+_SPACE = re.compile(rb"[ \t-\r]")
+
+#: Words of Latin letters without combining marks, digits and signs: their normal form is their lower case.
+_PLAIN_WORD = re.compile("[!-~\u00a1-\u024f]+")
+
+
+class IdTable:
+    """Token ids of words in a few arrays, sorted by the words' 64-bit hashes.
+
+    A million words take little memory so, and many are found at once.
+    """
+
+    def __init__(self) -> None:
+        self.known, self.ids = np.empty(0, dtype=np.uint64), np.empty(0, dtype="<u4")
+        self.start, self.size = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+
+    def add(self, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Adds words that are not known yet: how many ids each has, and the ids of all in a row."""
+        known = np.concatenate((self.known, hashes))
+        order = np.argsort(known, kind="stable")
+        self.start = np.concatenate((self.start, len(self.ids) + np.cumsum(sizes) - sizes))[order]
+        self.known, self.size = known[order], np.concatenate((self.size, sizes))[order]
+        self.ids = np.concatenate((self.ids, ids))
+
+    def find(self, words: np.ndarray, word_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of ``words[word_of]``, and all their ids in a row."""
+        at = np.searchsorted(self.known, words)[word_of]
+        sizes = self.size[at]
+        return sizes, self.ids[np.repeat(self.start[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
 class WordEncoder:
-    """Token ids of texts by a tokenizer that drops white space, one word at a time and each new word once.
+    """Token ids of texts by a tokenizer that drops white space, each new word once.
+
+    The tokenizer splits words by a pattern, and a mark on the last token of each
+    part tells where it ends. Parts of plain words are therefore encoded many in a
+    row and told apart afterwards.
 
     Only the definition is pickled. As a broadcast value an encoder lives as long
     as its worker process, so the words it remembers serve later tasks too.
@@ -41,39 +77,79 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self.memory: dict[bytes, bytes] = {}
-        self.tokenizer = None
+        self.tokenizer, self.words, self.parts = None, IdTable(), IdTable()
 
     def __reduce__(self) -> tuple:
         return type(self), (self.definition,)
 
     def _load(self) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.plain = Tokenizer.from_str(self.definition), Tokenizer.from_str(self.definition)
         self.tokenizer.encode_special_tokens = self.plain.encode_special_tokens = True
-        # Lower-case ASCII words are in normal form already.
+        # Plain words come in normal form, and their parts separated by spaces.
         self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(False, use_regex=False)])
+        rules = json.loads(self.definition)
+        self.part = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        mark, vocabulary = rules["model"]["end_of_word_suffix"], self.plain.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if self.tokenizer is None:
             self._load()
-        words = [t.encode("utf-8", "replace").lower().split() for t in texts]
-        if len(self.memory) >= MEMORY_WORDS:
-            self.memory.clear()
-        new = list(set(chain.from_iterable(words)).difference(self.memory))
-        for tokenizer, part in ((self.plain, [w for w in new if w.isascii()]), (self.tokenizer, [w for w in new if not w.isascii()])):
-            for at in range(0, len(part), 10_000):
-                found = tokenizer.encode_batch_fast([w.decode() for w in part[at:at + 10_000]], add_special_tokens=False)
-                packed = (struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found))
-                self.memory.update(zip(part[at:at + 10_000], packed, strict=True))
-        out = [b"".join(map(self.memory.__getitem__, own)) for own in words]
-        for word in new:
-            if len(word) > MEMORY_LENGTH:
-                del self.memory[word]
-        return out
+        raws = [t.encode("utf-8", "replace") for t in texts]
+        whole, ends = b" ".join(raws), np.cumsum([len(r) + 1 for r in raws])
+        sizes, found, at = np.zeros(len(texts), dtype=np.int64), [], 0
+        while at < len(whole):
+            space = _SPACE.search(whole, at + PIECE_BYTES)
+            stop = space.start() if space else len(whole)
+            starts, tokens, ids = self._encode_piece(whole[at:stop])
+            sizes += np.bincount(np.searchsorted(ends, starts + at, side="right"), tokens, len(texts)).astype(np.int64)
+            found.append(ids.tobytes())
+            at = stop
+        packed, cuts = b"".join(found), (4 * np.cumsum(sizes)).tolist()
+        return [packed[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
+
+    def _encode_piece(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word starts, how many tokens it has, and the ids of all words in a row."""
+        if len(self.words.ids) > MEMORY_IDS:
+            self.words, self.parts = IdTable(), IdTable()
+        hashes, starts, ends = hashed_words(text)
+        words, first, word_of = np.unique(hashes, return_index=True, return_inverse=True)
+        new = first[~np.isin(words, self.words.known, assume_unique=True)]
+        if len(new):
+            text = text.lower()
+            texts = [text[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
+            plain = np.array([_PLAIN_WORD.fullmatch(t) is not None for t in texts])
+            self.words.add(hashes[new[plain]], *self._encode_plain([t for t, p in zip(texts, plain, strict=True) if p]))
+            encoded = self.tokenizer.encode_batch_fast([t for t, p in zip(texts, plain, strict=True) if not p], add_special_tokens=False)
+            self.words.add(hashes[new[~plain]], *_joined([e.ids for e in encoded]))
+        return starts, *self.words.find(words, word_of)
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each plain word has, and all ids in a row; only parts never met before are encoded."""
+        text = self.part.sub(r"\g<0> ", "\n".join(words).lower()).encode()
+        hashes, starts, ends = hashed_words(text)
+        parts, first, part_of = np.unique(hashes, return_index=True, return_inverse=True)
+        new = first[~np.isin(parts, self.parts.known, assume_unique=True)]
+        if len(new):
+            texts = [text[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
+            rows = self.plain.encode_batch_fast([" ".join(texts[i:i + 50]) for i in range(0, len(texts), 50)], add_special_tokens=False)
+            _, ids = _joined([e.ids for e in rows])
+            self.parts.add(hashes[new], np.diff(np.flatnonzero(self.ends[ids]), prepend=-1), ids)
+        sizes, ids = self.parts.find(parts, part_of)
+        lines = np.flatnonzero(np.frombuffer(text, dtype=np.uint8) == 10)
+        return np.bincount(np.searchsorted(lines, starts), sizes, len(words)).astype(np.int64), ids
+
+
+def _joined(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each row, and all rows as one."""
+    sizes = np.fromiter(map(len, rows), dtype=np.int64, count=len(rows))
+    return sizes, np.fromiter(chain.from_iterable(rows), dtype="<u4", count=int(sizes.sum()))
 
 
 class Packer:
