@@ -18,6 +18,8 @@ from lapwise.functions.sizing import broadcast_if_small
 from lapwise.llm import exact_dedup, language, near_dedup, packing, quality
 from lapwise.llm.common import held_out, stored, table
 
+NEAR_PERCENT = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without a letter and texts about equally near to two languages.
@@ -43,8 +45,11 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return _kept(docs, partial(near_dedup.near_duplicates, percent=80), "near-copies")
+    """Keeps one document of each group of near copies, which share :data:`NEAR_PERCENT` of their word shingles or more.
+
+    That is less than the operator asks for by itself: a corpus loses little by a close version too few.
+    """
+    return _kept(docs, partial(near_dedup.near_duplicates, percent=NEAR_PERCENT), "near-copies")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +62,10 @@ def _kept(docs: DataFrame, mark: Callable[..., DataFrame], name: str) -> DataFra
     """The documents that ``mark`` keeps; if ids repeat or are missing, rows are told apart by numbers of their own."""
     rows, key = docs, "doc_id"
     if not docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
-        rows, key = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered"), "row_number"
+        key = "row_number"
+        while key in docs.columns:
+            key += "_"
+        rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "numbered")
     marks = stored(mark(rows, id_col=key).select(key, "kept"), name)
     return rows.join(broadcast_if_small(marks.filter("NOT kept").select(key)), key, "left_anti").select(docs.columns)
 
