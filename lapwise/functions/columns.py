@@ -5,8 +5,9 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Track-status digits that mark a safety-car lap (4) or a red flag (5).
 SAFETY_CAR_CODES = "45"
@@ -21,6 +22,22 @@ def lap_seconds(col: str | Column = "lap_time_ns", unit: str = "ns") -> Column:
     return c.cast("double") / F.lit(scale)
 
 
+def seconds_of(df: DataFrame, name: str, unit: str = "ns") -> Column:
+    """Lap time in seconds from the column ``name``, read by its type: an interval, text or a number in ``unit``.
+
+    Text is a number of seconds, with or without white space around it; any other text gives null.
+    """
+    kind, c = df.schema[name].dataType, F.col(name)
+    if isinstance(kind, T.DayTimeIntervalType):
+        parts = {"DAY": 86_400, "HOUR": 3_600, "MINUTE": 60, "SECOND": 1}
+        c = c.cast("interval day to second")
+        return sum((F.extract(F.lit(part), c).cast("double") * size for part, size in parts.items()), F.lit(0.0))
+    if isinstance(kind, T.StringType):
+        text = strip_ws(c)
+        return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return lap_seconds(c, unit)
+
+
 def is_pit_lap() -> Column:
     return F.col("pit_in_time_ns").isNotNull() | F.col("pit_out_time_ns").isNotNull()
 

@@ -60,10 +60,10 @@ def _fastest(seconds: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
     return order[seconds <= np.repeat(limit, size)]
 
 
-def run_plans(run, n: int, step: int, most_stops: int) -> list[tuple]:
-    """The run's ``n`` fastest plans of each number of stops, ties with the last included, as ``(seconds, compounds, laps)``.
+def plans_by_stops(run, n: int | None, step: int, most_stops: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For 1, 2, ... stops, the run's ``n`` fastest plans and all that tie with the last: seconds, compounds (by number) and laps.
 
-    A plan has at least one stop and two compounds. Every stint has
+    Without ``n`` it is all plans. A plan has at least one stop and two compounds. Every stint has
     :data:`MIN_STINT` laps or more, all but the last in steps of ``step``, and the
     last, which takes what is left, :data:`MAX_LAST_STINT` at most.
     """
@@ -83,7 +83,7 @@ def run_plans(run, n: int, step: int, most_stops: int) -> list[tuple]:
 
     # Seconds, laps used, the compound used so far (-1 after a change), and the stints' compounds and laps.
     nothing = np.zeros((1, 0), dtype=int)
-    begun, found = (np.zeros(1), np.zeros(1, dtype=int), np.zeros(1, dtype=int), nothing, nothing), []
+    begun = np.zeros(1), np.zeros(1, dtype=int), np.zeros(1, dtype=int), nothing, nothing
     grid = np.arange(MIN_STINT, max(total, MIN_STINT), step)
     for k in range(1, most_stops + 2):
         left = total - begun[1]
@@ -91,13 +91,19 @@ def run_plans(run, n: int, step: int, most_stops: int) -> list[tuple]:
             last = np.flatnonzero((left >= MIN_STINT) & (left <= MAX_LAST_STINT))
             seconds, _, only, chosen, lengths = longer(begun, last, left[last], k)
             changed = np.flatnonzero(only < 0)
-            for i in changed[_fastest(seconds[changed], only[changed], n)]:
-                found.append((float(seconds[i] + (k - 1) * run.pit_loss_s), [run.compounds[c] for c in chosen[i]], lengths[i].tolist()))
+            best = changed if n is None else changed[_fastest(seconds[changed], only[changed], n)]
+            yield seconds[best] + (k - 1) * run.pit_loss_s, chosen[best], lengths[best]
         at, length = np.nonzero(grid[None] <= left[:, None] - MIN_STINT)
         begun = longer(begun, at, grid[length], k)
-        kept = _fastest(begun[0], begun[1] * (kinds + 1) + begun[2], n)
-        begun = tuple(x[kept] for x in begun)
-    return found
+        if n is not None:
+            kept = _fastest(begun[0], begun[1] * (kinds + 1) + begun[2], n)
+            begun = tuple(x[kept] for x in begun)
+
+
+def run_plans(run, n: int, step: int, most_stops: int) -> list[tuple]:
+    """The plans of :func:`plans_by_stops` in one list of ``(seconds, compounds, laps)``."""
+    return [(s, [run.compounds[i] for i in c], laps) for found in plans_by_stops(run, n, step, most_stops)
+            for s, c, laps in zip(*(x.tolist() for x in found), strict=True)]
 
 
 def fastest_plans(terms: DataFrame, n: int = 10, step: int = 2, most_stops: int | None = None) -> DataFrame:
@@ -131,3 +137,25 @@ def optimal_plans(terms: DataFrame) -> DataFrame:
     best = plans.withColumn("place", F.row_number().over(first)).filter("place = 1")
     return best.select(*RUN, "stops", "stints", "total_time_s",
                        (F.col("total_time_s") - F.min("total_time_s").over(Window.partitionBy(*RUN))).alias("gap_s"))
+
+
+def rate_plans(driven: DataFrame, terms: DataFrame, step: int = 2, margin_s: float = 0.001) -> DataFrame:
+    """How each run's driven plan, with its ``driven_total_s``, compares with the run's candidate plans.
+
+    Adds ``candidates``, their ``best_total_s`` (null if there are none) and
+    ``faster_candidates``, those more than ``margin_s`` below the driven total. A run's
+    candidates are counted where its row is; none of them becomes a row.
+    """
+    key = [terms.schema[c] for c in RUN]
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in key), "candidates bigint, best_total_s double, faster_candidates bigint"])
+
+    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for run in batch.itertuples(index=False):
+                seconds = np.concatenate([np.empty(0), *(found[0] for found in plans_by_stops(run, None, step, int(run.stops)))])
+                out.append((*(getattr(run, c) for c in RUN), len(seconds), seconds.min() if len(seconds) else None,
+                            int((seconds < run.driven_total_s - margin_s).sum())))
+            yield pd.DataFrame(out, columns=[*RUN, "candidates", "best_total_s", "faster_candidates"])
+
+    return driven.join(terms.join(driven.select(*RUN, "driven_total_s"), RUN).mapInPandas(rate, schema), RUN)

@@ -429,6 +429,17 @@ def optimal_tyre_plans(spark: SparkSession, root: str) -> DataFrame:
     return optimal.optimal_plans(_run_terms(spark, root, *_holdout(spark, root)))
 
 
+def rate_driven_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's driven tyre plan scored like a candidate, and how many candidates are faster."""
+    features, model = _holdout(spark, root)
+    stint = F.struct("stint", "compound", F.col("laps").cast("int").alias("laps"))
+    plans = summ.stint_summary(features).groupBy(*RUN).agg(F.transform(
+        F.array_sort(F.collect_list(stint)), lambda s: F.struct(s["compound"].alias("compound"), s["laps"].alias("laps"))).alias("stints"))
+    driven = scoring.plan_totals(plans, features, ridge_scorer(model), stop_costs(spark, root)).select(
+        *RUN, "stints", "stops", F.col("total_time_s").alias("driven_total_s")).checkpoint()
+    return optimal.rate_plans(driven, _run_terms(spark, root, features, model))
+
+
 def top_plans(spark: SparkSession, root: str) -> DataFrame:
     return _top(spark, root, 10)
 
@@ -508,6 +519,15 @@ def simulate_plan_intervals(spark: SparkSession, root: str, n: int = boot.DEFAUL
     return boot.plan_intervals(totals, features, pools, costs, n=n)
 
 
+def plan_intervals_normal(spark: SparkSession, root: str, noise_sigma: float = 1.0, n: int = boot.DEFAULT_REPLICATES) -> DataFrame:
+    """Every candidate plan's total race time with normal lap errors of a chosen size instead of past ones."""
+    features, model = _holdout(spark, root)
+    costs = stop_costs(spark, root).checkpoint()
+    runs = summ.run_catalog(features).join(summ.available_compounds(features), RUN, "inner")
+    totals = scoring.plan_totals(_candidates(spark, runs), features, ridge_scorer(model), costs, ["strategy"])
+    return boot.plan_intervals(totals, features, None, costs, n=n, noise_sigma=noise_sigma)
+
+
 def rank_simulated_plans(spark: SparkSession, root: str) -> DataFrame:
     """Each run's fifteen candidate plans with the lowest simulated mean total."""
     return rank.rank_simulated(simulate_plan_intervals(spark, root))
@@ -518,7 +538,7 @@ def custom_plan_intervals(spark: SparkSession, root: str) -> DataFrame:
     features, model, pools, costs = _simulation_inputs(spark, root)
     requests = cand.custom_plans(Tables(spark, root).requests).filter("valid").select("request_id", *RUN, "stints")
     totals = scoring.plan_totals(requests, features, ridge_scorer(model), costs, ["request_id"])
-    return boot.plan_intervals(totals, features, pools, costs, ["request_id"]).select(
+    return boot.plan_intervals(totals, features, pools, costs, ["request_id"], own_draws=True).select(
         "request_id", "total_time_mean_s", "total_time_p10_s", "total_time_p50_s", "total_time_p90_s", "pit_loss_mean_s", "stops")
 
 

@@ -40,11 +40,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job outputs.
 
-    This is ``spark.checkpoint.dir`` when the cluster names one, else the
-    warehouse folder, which a cluster also keeps on shared storage.
+    This is ``spark.checkpoint.dir``. Only a local session may leave it unset and
+    use its warehouse folder: on a cluster that could be a folder of each machine.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 

@@ -1,10 +1,10 @@
-"""Ingestion, features and stop-cost jobs against DuckDB statements of the same rules."""
+"""Ingestion, features, stop costs and summaries against DuckDB statements of the same rules."""
 
 import pytest
 
 from lapwise import queries as q
 from lapwise.keys import LAP, RACE, RUN
-from lapwise.operators import features, ingest, pit_loss
+from lapwise.operators import features, ingest, pit_loss, summaries
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -25,6 +25,11 @@ CASES = [
     ("unpaired_pit_losses", pit_loss.UNPAIRED_PIT_LOSSES_SQL, LAP + ["kind"]),
     ("current_stop_cost", pit_loss.CURRENT_STOP_COST_SQL, RACE),
     ("resolve_pit_loss", pit_loss.RESOLVE_PIT_LOSS_SQL, RACE),
+    ("stint_summary", summaries.STINT_SUMMARY_SQL, RUN + ["stint"]),
+    ("stop_count_distribution", summaries.STOP_COUNT_DISTRIBUTION_SQL, RACE + ["stops"]),
+    ("season_summary", summaries.SEASON_SUMMARY_SQL, ["series_id", "season"]),
+    ("run_catalog", summaries.RUN_CATALOG_SQL, RUN),
+    ("available_compounds", summaries.AVAILABLE_COMPOUNDS_SQL, RUN),
     ("pit_loss_by_season", pit_loss.PIT_LOSS_BY_SEASON_SQL, ["series_id", "season"]),
 ]
 
