@@ -17,6 +17,7 @@ from lapwise.operators import features as feat
 from lapwise.operators import ingest
 from lapwise.operators import models as M
 from lapwise.operators import pit_loss as pl
+from lapwise.operators import running_order as order
 from lapwise.operators import summaries as summ
 from lapwise.plans import bootstrap as boot
 from lapwise.plans import candidates as cand
@@ -219,6 +220,11 @@ def stint_summary(spark: SparkSession, root: str) -> DataFrame:
     return summ.stint_summary(features_of(spark, root))
 
 
+def race_running_order(spark: SparkSession, root: str) -> DataFrame:
+    """Every driver's position at the end of each lap, with the gaps to the leader and to the car ahead."""
+    return order.running_order(_ingested_no_weather(spark, root))
+
+
 def stop_count_distribution(spark: SparkSession, root: str) -> DataFrame:
     return summ.stop_count_distribution(summ.stint_summary(features_of(spark, root)))
 

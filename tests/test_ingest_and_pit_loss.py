@@ -4,7 +4,7 @@ import pytest
 
 from lapwise import queries as q
 from lapwise.keys import LAP, RACE, RUN
-from lapwise.operators import features, ingest, pit_loss, summaries
+from lapwise.operators import features, ingest, pit_loss, running_order, summaries
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -25,6 +25,7 @@ CASES = [
     ("unpaired_pit_losses", pit_loss.UNPAIRED_PIT_LOSSES_SQL, LAP + ["kind"]),
     ("current_stop_cost", pit_loss.CURRENT_STOP_COST_SQL, RACE),
     ("resolve_pit_loss", pit_loss.RESOLVE_PIT_LOSS_SQL, RACE),
+    ("race_running_order", running_order.RACE_RUNNING_ORDER_SQL, LAP),
     ("stint_summary", summaries.STINT_SUMMARY_SQL, RUN + ["stint"]),
     ("stop_count_distribution", summaries.STOP_COUNT_DISTRIBUTION_SQL, RACE + ["stops"]),
     ("season_summary", summaries.SEASON_SUMMARY_SQL, ["series_id", "season"]),
