@@ -7,6 +7,8 @@ Each function takes a session and the folder holding ``lap_timing``,
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from lapwise.operators import models as M
 from lapwise.operators import pit_loss as pl
 from lapwise.operators import running_order as order
 from lapwise.operators import summaries as summ
+from lapwise.operators.stored_models import ModelStore, score_with_earlier_season
 from lapwise.plans import bootstrap as boot
 from lapwise.plans import candidates as cand
 from lapwise.plans import optimal
@@ -28,6 +31,7 @@ from lapwise.session import ensure_checkpoint_dir, new_output_dir
 from lapwise.sources import storage
 from lapwise.sources.storage import read_race_slices
 from lapwise.sources.tables import Tables
+from lapwise.sources.versions import LapVersions
 from lapwise.streaming import laps as stream
 
 
@@ -91,6 +95,24 @@ def quarantine_invalid_laps(spark: SparkSession, root: str) -> DataFrame:
     return storage.read_partitioned(spark, f"{out}/quarantined", quarantined.schema)
 
 
+def load_lap_versions(spark: SparkSession, root: str, path: str) -> LapVersions:
+    """Load received laps into the versioned store at ``path``, a calendar month at a time, oldest first."""
+    laps = Tables(spark, root).laps
+    store = LapVersions(spark, path)
+    months = laps.select(F.trunc("received_at", "month").alias("month")).distinct().orderBy("month").collect()
+    for (month,) in months:
+        following = (month + timedelta(days=31)).replace(day=1)
+        first, end = (F.to_timestamp_ntz(F.lit(f"{day} 00:00:00")) for day in (month, following))
+        store.load(laps.filter((F.col("received_at") >= first) & (F.col("received_at") < end)), str(month))
+    return store
+
+
+def lap_store_versions(spark: SparkSession, root: str) -> DataFrame:
+    """What each monthly version of the lap store holds, and what its load changed."""
+    report = load_lap_versions(spark, root, new_output_dir(spark, "lap_versions")).report()
+    return report.select("version", F.col("label").cast("date").alias("month"), "laps", "new_laps", "replaced_laps", "total_time_s")
+
+
 # Features ------------------------------------------------------------------
 
 def build_lap_features(spark: SparkSession, root: str) -> DataFrame:
@@ -270,6 +292,17 @@ def fit_ridge_holdout(spark: SparkSession, root: str) -> DataFrame:
     return model.weights
 
 
+def score_stored_models(spark: SparkSession, root: str) -> DataFrame:
+    """Clean laps scored with the stored model of an earlier season; the predictions are stored by series and season."""
+    features, model = _holdout(spark, root)
+    store = ModelStore(spark, new_output_dir(spark, "model_store"))
+    store.save(model, M.training_laps(features), root)
+    scored = score_with_earlier_season(store.load(), feat.clean_laps(features))
+    path = new_output_dir(spark, "stored_model_predictions")
+    storage.write_partitioned(scored, path, SEASON)
+    return storage.read_partitioned(spark, path, scored.schema)
+
+
 def fit_ridge_iterative(spark: SparkSession, root: str) -> DataFrame:
     features = features_cut(spark, root)
     return M.fit_ridge(M.training_laps(features), iterative=True).weights
