@@ -70,11 +70,13 @@ def codewords(n: int) -> np.ndarray:
     return min(tries, key=lambda m: np.max(m @ m.T - np.eye(n) * width * 2))
 
 
-def fit_codes(texts: list[str], labels: list[str]) -> dict:
-    """Ridge-regularised binary classifiers for all code positions at once, with a weight for each."""
+def fit_codes(x: np.ndarray, labels: list[str]) -> dict:
+    """Ridge-regularised binary classifiers for all code positions at once, with a weight for each.
+
+    ``x`` holds the :func:`ngram_features` of a text in each row.
+    """
     languages = sorted(set(labels))
     code = codewords(len(languages))
-    x = ngram_features(texts)
     row = {language: i for i, language in enumerate(languages)}
     y = code[[row[label] for label in labels]]
     # Languages count alike however many texts they have.
@@ -107,17 +109,23 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", label_col: str =
                   sample_texts: int = SAMPLE_TEXTS) -> dict | None:
     """A model from about ``sample_texts`` whole texts, spread over the labels; None without labelled texts.
 
-    The bounded sample is fitted in one task, so only the small model comes
-    back. Rows with a null text or label are not learned from.
+    The texts are counted where they are read. Their n-gram features, of one size
+    however long a text is, go to the one task that fits, and only the small model
+    comes back. Rows with a null text or label are not learned from.
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("string").alias("label"),
                            F.col(key_col).alias("key")).filter("text IS NOT NULL AND label IS NOT NULL")
 
+    @F.pandas_udf("binary")
+    def features(texts: pd.Series) -> pd.Series:
+        return pd.Series([ngram_features([text]).tobytes() for text in texts], dtype=object)
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["key", "text"], kind="stable")
-        return pd.DataFrame({"model": [pickle.dumps(fit_codes(list(pdf["text"]), list(pdf["label"])))]})
+        pdf = pdf.sort_values(["key", "x"], kind="stable")
+        x = np.stack([np.frombuffer(row, dtype=np.float32) for row in pdf["x"]])
+        return pd.DataFrame({"model": [pickle.dumps(fit_codes(x, list(pdf["label"])))]})
 
-    sample = bounded_sample(rows, "key", sample_texts, "label")
+    sample = bounded_sample(rows, "key", sample_texts, "label").select("key", "label", features("text").alias("x"))
     found = sample.groupBy().applyInPandas(fit, "model binary").collect()
     return pickle.loads(found[0][0]) if found else None
 
