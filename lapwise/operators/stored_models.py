@@ -33,7 +33,8 @@ class ModelStore:
         train.groupBy(*model.group).agg(
             F.count(F.lit(1)).alias("laps"), F.sort_array(F.collect_set("round_number")).alias("rounds"),
         ).write.parquet(f"{folder}/training")
-        return self.log.publish(len(done) + 1, label, part, [part])
+        self.log.publish([(len(done) + 1, label, part, [part])])
+        return len(done) + 1
 
     def load(self, version: int | None = None) -> M.RidgeModel:
         return M.load_ridge(self.spark, self.log.folder(self.log.entry(version)["added"]))

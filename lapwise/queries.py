@@ -7,8 +7,6 @@ Each function takes a session and the folder holding ``lap_timing``,
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,22 +93,11 @@ def quarantine_invalid_laps(spark: SparkSession, root: str) -> DataFrame:
     return storage.read_partitioned(spark, f"{out}/quarantined", quarantined.schema)
 
 
-def load_lap_versions(spark: SparkSession, root: str, path: str) -> LapVersions:
-    """Load received laps into the versioned store at ``path``, a calendar month at a time, oldest first."""
-    laps = Tables(spark, root).laps
-    store = LapVersions(spark, path)
-    months = laps.select(F.trunc("received_at", "month").alias("month")).distinct().orderBy("month").collect()
-    for (month,) in months:
-        following = (month + timedelta(days=31)).replace(day=1)
-        first, end = (F.to_timestamp_ntz(F.lit(f"{day} 00:00:00")) for day in (month, following))
-        store.load(laps.filter((F.col("received_at") >= first) & (F.col("received_at") < end)), str(month))
-    return store
-
-
 def lap_store_versions(spark: SparkSession, root: str) -> DataFrame:
-    """What each monthly version of the lap store holds, and what its load changed."""
-    report = load_lap_versions(spark, root, new_output_dir(spark, "lap_versions")).report()
-    return report.select("version", F.col("label").cast("date").alias("month"), "laps", "new_laps", "replaced_laps", "total_time_s")
+    """Received laps loaded by calendar month into a store of whole versions; what each holds, and what its load changed."""
+    store = LapVersions(spark, new_output_dir(spark, "lap_versions"))
+    store.load(Tables(spark, root).laps, F.trunc("received_at", "month"))
+    return store.report().select("version", F.col("label").cast("date").alias("month"), "laps", "new_laps", "replaced_laps", "total_time_s")
 
 
 # Features ------------------------------------------------------------------

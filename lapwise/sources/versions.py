@@ -9,9 +9,10 @@ half-written version. A store has one writer at a time and any number of readers
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,9 +52,8 @@ class VersionLog:
     def folder(self, part: str) -> str:
         return f"{self.path}/data/part={part}"
 
-    def publish(self, version: int, label: str, added: str, parts: list[str]) -> int:
-        self.spark.createDataFrame([(version, label, added, parts)], _LOG).coalesce(1).write.mode("append").json(f"{self.path}/versions")
-        return version
+    def publish(self, entries: list[tuple[int, str, str, list[str]]]) -> None:
+        self.spark.createDataFrame(entries, _LOG).coalesce(1).write.mode("append").json(f"{self.path}/versions")
 
 
 def new_part() -> str:
@@ -63,35 +63,60 @@ def new_part() -> str:
 class LapVersions:
     """Received laps in versions, each holding the latest row of every lap loaded so far.
 
-    Every load is a part of its own. After an even number of loads, the parts of
-    the last 2, 4, 8, ... are merged into one, as digits carry in a binary number: a
-    version after n loads has at most log2(n) + 1 parts to read, and a lap is
-    rewritten at most log2(n) times.
+    Every load is a part of its own, and one with an even number v has a merged part
+    too: the latest laps of the last 2, 4, 8, ... loads, by the largest power of two
+    that divides v. So a version after n loads has at most log2(n) + 1 parts to read, and
+    each row is written at most log2(n) + 2 times, however many loads follow.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.log = VersionLog(spark, path)
 
-    def load(self, received: DataFrame, label: str) -> int:
-        """Publish a version with ``received`` added; a label that is already published is not loaded again."""
+    def load(self, received: DataFrame, label: Column) -> int:
+        """Publish a version for each value of ``label``, in ascending order as text; returns the latest version.
+
+        All of them are written in one pass over ``received``. Labels that are
+        already published are not loaded again, and rows without a label are left out.
+        """
         done = self.log.entries()
-        for entry in done:
-            if entry["label"] == label:
-                return entry["version"]
-        version, parts, added = len(done) + 1, list(done[-1]["parts"]) if done else [], new_part()
-        self._write(received, added)
-        parts.append(added)
-        carried = (version & -version).bit_length()
-        if carried > 1:
-            merged = new_part()
-            self._write(self._rows(parts[-carried:]), merged)
-            parts[-carried:] = [merged]
-        return self.log.publish(version, label, added, parts)
+        known = {e["label"] for e in done}
+        rows = received.select(*LAP_TIMING.fieldNames(), label.cast("string").alias("label")).filter("label IS NOT NULL")
+        labels = [r[0] for r in rows.select("label").distinct().orderBy("label").collect() if r[0] not in known]
+        if not labels:
+            return len(done)
+        run, first = new_part(), len(done) + 1
+        parts, entries, places = {0: [], **{e["version"]: list(e["parts"]) for e in done}}, [], []
+        for version, name in enumerate(labels, first):
+            added = part = f"{run}-{version}"
+            places.append((version, part))
+            covered = version & -version
+            if covered > 1:
+                part += "-merged"
+                places += [(load, part) for load in range(version - covered + 1, version + 1)]
+            parts[version] = parts[version - covered] + [part]
+            entries.append((version, name, added, parts[version]))
+        # Both small tables grow with the number of loads only.
+        numbers = self.spark.createDataFrame([(name, v) for v, name, _, _ in entries], "label string, version int")
+        rows = rows.join(F.broadcast(numbers), "label").drop("label")
+        if min(places)[0] < first:
+            rows = rows.unionByName(self._loads().filter(F.col("version") >= min(places)[0]))
+        placed = rows.join(F.broadcast(self.spark.createDataFrame(places, "version int, part string")), "version").drop("version")
+        # Rebalancing gives each part files of an even size, however many tasks its rows come from.
+        _latest(placed, ["part"]).hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(f"{self.log.path}/data")
+        self.log.publish(entries)
+        return entries[-1][0]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The laps of one version, by default the latest."""
-        return _latest(self._rows(self.log.entry(version)["parts"]))
+        folders = [self.log.folder(part) for part in self.log.entry(version)["parts"]]
+        return _latest(self.spark.read.schema(LAP_TIMING).parquet(*folders))
+
+    def _loads(self) -> DataFrame:
+        """The rows that each published version added, with its number."""
+        schema = T.StructType([*LAP_TIMING.fields, T.StructField("part", T.StringType())])
+        added = self.log.table().select("version", F.col("added").alias("part"))
+        return self.spark.read.schema(schema).parquet(f"{self.log.path}/data").join(added, "part").drop("part")
 
     def report(self) -> DataFrame:
         """Per version: its laps, how many are new or replaced an earlier row, and their summed time.
@@ -99,10 +124,7 @@ class LapVersions:
         Each load's part is read once; a version's totals are running sums of what the loads changed.
         """
         log = self.log.table()
-        schema = T.StructType([*LAP_TIMING.fields, T.StructField("part", T.StringType())])
-        loads = self.spark.read.schema(schema).parquet(f"{self.log.path}/data")
-        rows = loads.join(log.select("version", F.col("added").alias("part")), "part").select(
-            *LAP, "version", F.struct("received_at", "lap_time_ns").alias("own"))
+        rows = self._loads().select(*LAP, "version", F.struct("received_at", "lap_time_ns").alias("own"))
         earlier = Window.partitionBy(*LAP).orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
         rows = rows.withColumn("held", F.max("own").over(earlier)).withColumn("kept", F.greatest("held", "own"))
 
@@ -120,18 +142,11 @@ class LapVersions:
             F.coalesce("new_laps", F.lit(0)).alias("new_laps"), F.coalesce("replaced_laps", F.lit(0)).alias("replaced_laps"),
             (F.coalesce(F.sum("more_ns").over(so_far), F.lit(0)).cast("double") / 1e9).alias("total_time_s"))
 
-    def _rows(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(LAP_TIMING).parquet(*[self.log.folder(p) for p in parts])
-
-    def _write(self, rows: DataFrame, part: str) -> None:
-        # Rebalancing gives files of an even size, however many tasks the rows come from.
-        _latest(rows).hint("rebalance").write.parquet(self.log.folder(part))
-
 
-def _latest(rows: DataFrame) -> DataFrame:
+def _latest(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The latest row of each lap; of those received at the same time, the one with the greater lap time."""
-    names = LAP_TIMING.fieldNames()
-    return ingest.latest_versions(rows.select("lap_time_ns", *[c for c in names if c != "lap_time_ns"])).select(*names)
+    ordered = rows.select("lap_time_ns", *[c for c in rows.columns if c != "lap_time_ns"])
+    return ingest.latest_versions(ordered, [*within, *LAP]).select(*rows.columns)
 
 
 # The report over calendar months stated for DuckDB, every version taken anew from all rows received until then.

@@ -11,7 +11,7 @@ from lapwise.operators import models as M
 from lapwise.operators.stored_models import ModelStore, score_with_earlier_season
 from lapwise.sources.tables import LAP_TIMING
 from lapwise.sources.versions import LAP_STORE_VERSIONS_SQL, LapVersions
-from tests.compare import assert_same
+from tests.compare import assert_same, duck
 from tests.test_models_and_plans import FEATURE_SCHEMA, _feature_rows
 
 
@@ -30,15 +30,17 @@ def test_every_version_stays_readable(spark, scratch):
     store = LapVersions(spark, os.path.join(scratch, "lap_versions"))
     loads = [[(1, 1, 90), (1, 1, 91), (2, 1, None)], [(1, 2, 80), (3, 2, 70)], [(1, 1, 99)], [(2, 4, 60), (2, 4, 60)], [(4, 5, None)]]
     expected = [{1: 91, 2: None}, {1: 80, 2: None, 3: 70}, {1: 80, 2: None, 3: 70}, {1: 80, 2: 60, 3: 70}, {1: 80, 2: 60, 3: 70, 4: None}]
-    for i, rows in enumerate(loads, 1):
-        assert store.load(received(spark, rows), f"load {i}") == i
+    # The first two loads come one at a time, the rest together.
+    assert [store.load(received(spark, rows), F.lit(str(i))) for i, rows in enumerate(loads[:2], 1)] == [1, 2]
+    rest = [received(spark, rows).withColumn("load", F.lit(i)) for i, rows in enumerate(loads[2:], 3)]
+    assert store.load(rest[0].union(rest[1]).union(rest[2]), F.col("load")) == 5
     assert [held(store, v) for v in range(1, 6)] == expected and held(store) == expected[-1]
     assert [len(e["parts"]) for e in store.log.entries()] == [1, 1, 2, 1, 2]
     report = [tuple(r) for r in store.report().orderBy("version").select("laps", "new_laps", "replaced_laps", "total_time_s").collect()]
     assert report == [(2, 2, 0, 91.0), (3, 1, 1, 150.0), (3, 0, 0, 150.0), (3, 0, 1, 210.0), (4, 1, 0, 210.0)]
     # A load that is repeated, and one that stopped before it was published, change nothing.
-    assert store.load(received(spark, loads[0]), "load 1") == 1
-    store._write(received(spark, [(9, 9, 9)]), "unpublished")
+    assert store.load(received(spark, loads[0]), F.lit("1")) == 5
+    received(spark, [(9, 9, 9)]).write.parquet(store.log.folder("unpublished"))
     assert held(store) == expected[-1] and store.report().agg(F.max("laps")).first()[0] == 4
     with pytest.raises(ValueError, match="no version 6"):
         store.read(6)
@@ -46,7 +48,8 @@ def test_every_version_stays_readable(spark, scratch):
 
 def test_monthly_versions_match_statement(spark, data_dir):
     root = f"{data_dir}/odd"
-    assert_same(q.lap_store_versions(spark, root), root, LAP_STORE_VERSIONS_SQL)
+    found = q.lap_store_versions(spark, root).withColumn("month", F.col("month").cast("timestamp_ntz"))
+    assert_same(found, duck(root, LAP_STORE_VERSIONS_SQL), ["version"])
 
 
 def test_models_score_later_seasons_from_their_store(spark, scratch):
