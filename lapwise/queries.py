@@ -17,6 +17,7 @@ from lapwise.operators import features as feat
 from lapwise.operators import ingest
 from lapwise.operators import models as M
 from lapwise.operators import pit_loss as pl
+from lapwise.operators import rivals
 from lapwise.operators import running_order as order
 from lapwise.operators import summaries as summ
 from lapwise.operators.stored_models import ModelStore, score_with_earlier_season
@@ -222,6 +223,16 @@ def pit_loss_by_season(spark: SparkSession, root: str) -> DataFrame:
     return pl.pit_loss_by_season(pl.estimate_pit_loss(_ingested_no_weather(spark, root)))
 
 
+def stop_cost_under_safety_car(spark: SparkSession, root: str) -> DataFrame:
+    """How much cheaper a stop is behind the safety car, measured against rivals who stayed out."""
+    return rivals.stop_cost_under_safety_car(_ingested_no_weather(spark, root))
+
+
+def undercut_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What each stop made before the rival ahead stopped gained, and whether it won the place."""
+    return rivals.undercut_outcomes(_ingested_no_weather(spark, root))
+
+
 # Summaries -------------------------------------------------------------------
 
 
@@ -455,13 +466,18 @@ def optimal_tyre_plans(spark: SparkSession, root: str) -> DataFrame:
     return optimal.optimal_plans(_run_terms(spark, root, *_holdout(spark, root)))
 
 
-def rate_driven_plans(spark: SparkSession, root: str) -> DataFrame:
-    """Each run's driven tyre plan scored like a candidate, and how many candidates are faster."""
-    features, model = _holdout(spark, root)
+def _driven_totals(features: DataFrame, model: M.RidgeModel, costs: DataFrame) -> DataFrame:
+    """The tyre plan that each run drove, scored like a candidate."""
     stint = F.struct("stint", "compound", F.col("laps").cast("int").alias("laps"))
     plans = summ.stint_summary(features).groupBy(*RUN).agg(F.transform(
         F.array_sort(F.collect_list(stint)), lambda s: F.struct(s["compound"].alias("compound"), s["laps"].alias("laps"))).alias("stints"))
-    driven = scoring.plan_totals(plans, features, ridge_scorer(model), stop_costs(spark, root)).select(
+    return scoring.plan_totals(plans, features, ridge_scorer(model), costs)
+
+
+def rate_driven_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's driven tyre plan scored like a candidate, and how many candidates are faster."""
+    features, model = _holdout(spark, root)
+    driven = _driven_totals(features, model, stop_costs(spark, root)).select(
         *RUN, "stints", "stops", F.col("total_time_s").alias("driven_total_s")).checkpoint()
     return optimal.rate_plans(driven, _run_terms(spark, root, features, model))
 
@@ -568,6 +584,13 @@ def custom_plan_intervals(spark: SparkSession, root: str) -> DataFrame:
         "request_id", "total_time_mean_s", "total_time_p10_s", "total_time_p50_s", "total_time_p90_s", "pit_loss_mean_s", "stops")
 
 
+def plan_interval_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How often a run's actual total time lies within the simulated range of the plan it drove."""
+    features, model, pools, costs = _simulation_inputs(spark, root)
+    driven = _driven_totals(features, model, costs).withColumn("strategy", F.lit("driven"))
+    return ev.interval_coverage(boot.plan_intervals(driven, features, pools, costs), features)
+
+
 def _planned_laps(spark: SparkSession, root: str):
     """Candidate plans laid over their runs' laps, with the run table and features."""
     features = features_cut(spark, root)
