@@ -20,6 +20,7 @@ from lapwise.operators import pit_loss as pl
 from lapwise.operators import rivals
 from lapwise.operators import running_order as order
 from lapwise.operators import summaries as summ
+from lapwise.operators.quantile_store import QuantileStore
 from lapwise.operators.stored_models import ModelStore, score_with_earlier_season
 from lapwise.plans import bootstrap as boot
 from lapwise.plans import candidates as cand
@@ -320,6 +321,13 @@ def approx_fill_values(spark: SparkSession, root: str) -> DataFrame:
     return fills.select(*SEASON, rows.alias("_r")).select(*SEASON, "_r.*")
 
 
+def fill_values_by_round(spark: SparkSession, root: str) -> DataFrame:
+    """Training medians as they stood after each round, merged from stored sketches of the races."""
+    store = QuantileStore(spark, new_output_dir(spark, "input_quantiles"), M.NUMERIC_INPUTS)
+    store.add(M.training_laps(features_of(spark, root)), root)
+    return store.quantiles_by_round().select(*RACE, "input", "values", F.get("quantiles", F.lit(0)).alias("numeric_fill"))
+
+
 def category_levels(spark: SparkSession, root: str) -> DataFrame:
     train = M.training_laps(features_of(spark, root))
     fills = M.fill_table(train, SEASON)
