@@ -20,6 +20,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapwise.llm.common import mix, table, word_hashes
 
@@ -29,7 +30,7 @@ RAREST, COMMONEST = 1 / 2000, 1 / 20
 #: Random lexicons, that is parts of a fingerprint, each of four hexadecimal digits.
 LEXICONS = 32
 
-#: Documents that one task reads in order to pair each with its follower.
+#: Documents in order that are worth a task of their own; larger tables give every task more.
 ROWS_IN_ORDER = 5000
 
 _SEEDS = mix(np.arange(1, LEXICONS + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
@@ -112,32 +113,43 @@ def fingerprint_texts(docs: DataFrame, lexicon: np.ndarray, text_col: str = "tex
 def with_followers(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
     """All texts in parts of consecutive ids, each part ending with a copy of the text that follows it.
 
-    Columns: ``part``, ``id``, ``text`` and ``follows`` (true for the copies).
-    The last text is followed by the first. The whole texts move once.
+    Columns: ``part``, ``id`` (0 or an empty text where it is null), ``known`` (false
+    for those), ``text`` and ``follows`` (true for the copies).
+    The last text is followed by the first. The whole texts move once. There are at
+    most as many parts as the session has shuffle partitions, so what the driver
+    holds of them follows the cluster, not the table.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    ids = rows.select(F.col("id").cast("double").alias("place"))
-    parts = max(1, math.ceil(ids.count() / ROWS_IN_ORDER))
+    kind = docs.schema[id_col].dataType
+    textual = isinstance(kind, T.StringType)
+    rows = docs.select(F.coalesce(F.col(id_col), F.lit("" if textual else 0).cast(kind)).alias("id"), F.col(id_col).isNotNull().alias("known"),
+                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    # Text ids go by their first six bytes read as a number, which keeps their order.
+    digits = F.rpad(F.hex(F.substring(F.col("id").cast("binary"), 1, 6)), 12, "0") if textual else None
+    place = (F.conv(digits, 16, 10) if textual else F.col("id")).cast("double").alias("place")
+    ids = rows.select(place)
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(most, math.ceil(ids.count() / ROWS_IN_ORDER)))
     inner = ids.approxQuantile("place", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
     bounds = [-math.inf, *(sorted(set(inner)) or [0.0]), math.inf]
     deal = Bucketizer(splits=bounds, inputCol="place", outputCol="part")
-    firsts = deal.transform(rows.select("id", F.col("id").cast("double").alias("place"))).groupBy("part").agg(F.min("id")).collect()
+    firsts = deal.transform(rows.select("id", place)).groupBy("part").agg(F.min("id")).collect()
     firsts = sorted((int(part), first) for part, first in firsts)
     before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
     follows = rows.sparkSession.createDataFrame(list(before.items()), f"id {rows.schema['id'].dataType.simpleString()}, before int")
-    dealt = deal.transform(rows.withColumn("place", F.col("id").cast("double"))).join(F.broadcast(follows), "id", "left")
+    dealt = deal.transform(rows.select("*", place)).join(F.broadcast(follows), "id", "left")
     own = F.struct(F.col("part").cast("int").alias("part"), F.lit(False).alias("follows"))
     copy = F.struct(F.col("before").alias("part"), F.lit(True).alias("follows"))
     places = F.explode(F.when(F.col("before").isNull(), F.array(own)).otherwise(F.array(own, copy)))
-    return (dealt.select("id", "text", places.alias("to")).select("to.part", "id", "text", "to.follows")
+    return (dealt.select("id", "known", "text", places.alias("to")).select("to.part", "id", "known", "text", "to.follows")
             .repartitionById(len(bounds) - 1, F.col("part")).sortWithinPartitions("part", "follows", "id"))
 
 
 def compare_edited(docs: DataFrame, lexicon: np.ndarray, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """How well fingerprints stand an edit: each text against itself with its last quarter replaced, and against the next.
 
-    The replacement is the start of the next document by ascending numeric id.
-    A null text counts as empty; repeated rows follow each other.
+    The replacement is the start of the next document by ascending id, a number or text.
+    A null text counts as empty, and a null id has the place of 0 or of an empty
+    text. Repeated rows follow each other.
     """
     rows = with_followers(docs, text_col, id_col)
     shared: Broadcast = docs.sparkSession.sparkContext.broadcast(lexicon)
@@ -146,22 +158,23 @@ def compare_edited(docs: DataFrame, lexicon: np.ndarray, text_col: str = "text",
         last = None
         for batch in batches:
             out = []
-            for part, key, text, follows in zip(batch["part"], batch["id"], batch["text"], batch["follows"], strict=True):
+            for part, *key, text, follows in zip(*(batch[c] for c in batch), strict=True):
                 own = fingerprint(text, shared.value)
                 if last is not None and last[0] == part and not last[4]:
                     _, before, old, found, _ = last
                     quarter = len(old) // 4
                     edited = old[:len(old) - quarter] + text[:quarter]
                     changed = fingerprint(edited, shared.value)
-                    out.append((before, len(old), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
+                    out.append((*before, len(old), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
                                 found, changed, likeness(found, changed), likeness(found, own)))
                 last = (part, key, text, own, follows)
             yield pd.DataFrame(out, columns=columns)
 
-    columns = [id_col, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"`{id_col}` {kind}, n_chars long, edited_sha256 string, fingerprint string, "
-                                 "edited_fingerprint string, near_edited double, near_next double")
+    measures = ["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    columns = ["id", "known", *measures]
+    compared = rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, known boolean, n_chars long, edited_sha256 string, "
+                                     "fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    return compared.select(F.when(F.col("known"), F.col("id")).alias(id_col), *measures)
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -194,6 +194,20 @@ def test_followers_across_parts(spark, monkeypatch):
         assert found[here]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_followers_of_text_ids_and_missing_ids(spark, monkeypatch):
+    monkeypatch.setattr(fingerprint, "ROWS_IN_ORDER", 2)
+    big = 2**60 + 1
+    for ids, kind, order in ((["b", None, "a", "ba", "zoë"], "string", [None, "a", "b", "ba", "zoë"]),
+                             ([3, None, -1, big, 1], "long", [-1, None, 1, 3, big]), ([None, None], "long", [None, None])):
+        docs = spark.createDataFrame([(i, "same" if len(ids) == 2 else f"{i} text" * 4) for i in ids], f"doc_id {kind}, text string")
+        found = {r["doc_id"]: r["edited_sha256"] for r in fingerprint.compare_edited(docs, np.empty(0, dtype=np.uint64)).collect()}
+        text = {r["doc_id"]: r["text"] for r in docs.collect()}
+        for here, after in zip(order, order[1:] + order[:1], strict=True):
+            quarter = len(text[here]) // 4
+            edited = text[here][:len(text[here]) - quarter] + text[after][:quarter]
+            assert found[here] == hashlib.sha256(edited.encode()).hexdigest()
+
+
 def packed_rows(df, key="doc_id"):
     pieces, sequences = {}, {}
     for r in df.collect():
