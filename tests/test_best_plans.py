@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from lapwise import queries as q
+from lapwise.plans import bootstrap as boot
 from lapwise.plans import optimal
 from lapwise.plans import ranking as rank
 
@@ -56,3 +57,36 @@ def test_ranked_plans_equal_those_from_all_totals(spark, data_dir):
     assert found and found == rows(rank.top_plans(q.plan_totals_of(spark, root), 10))
     best = {tuple(r[:4]): r for r in q.optimal_tyre_plans(spark, root).filter("gap_s = 0").collect()}
     assert all(best[k[:4]]["total_time_s"] <= v[3] + 1e-4 for k, v in found.items())
+
+
+def test_candidates_are_timed_and_simulated_beside_their_run(spark):
+    """All plans of made-up runs, against enumeration and against plans that are simulated as rows of their own."""
+    rng = np.random.default_rng(3)
+    rows = [(1, 2024, 3, driver, laps, stops, ["HARD", "SOFT"], rng.normal(90, 1, laps).tolist(), 0.3, 0.05, 20.0, [0.2, -0.1])
+            for driver, laps, stops in (("AAA", 30, 2), ("BBB", 20, 1), ("CCC", 9, 0))]
+    terms = spark.createDataFrame(rows, "series_id long, season int, round_number int, driver string, total_laps int, stops int, "
+                                  "compounds array<string>, lap_s array<double>, stint_s double, age_s double, pit_loss_s double, compound_s array<double>")
+    totals = optimal.candidate_totals(terms)
+    found = {(r["driver"], tuple(map(tuple, r["stints"]))): r["total_time_s"] for r in totals.collect()}
+    expected = {(run["driver"], p): seconds(SimpleNamespace(**run.asDict()), p) for run in terms.collect()
+                for stops in range(1, run["stops"] + 1) for p in all_plans(run, stops, 2)}
+    assert found.keys() == expected.keys() and all(abs(found[k] - s) < 1e-6 for k, s in expected.items())
+
+    features = spark.createDataFrame([(*r[:4], lap, "SOFT") for r in rows for lap in range(1, r[4] + 1)],
+                                     "series_id long, season int, round_number int, driver string, lap_number int, compound string")
+    costs = spark.createDataFrame([(1, 2024, 3, 20.0, 2.0)], "series_id long, season int, round_number int, centre_s double, sigma_s double")
+    pools = spark.createDataFrame([(1, 2024, "ridge", pool, i, i * size) for pool, size in (("GLOBAL", 0.1), ("SOFT", 0.3)) for i in range(1, 9)],
+                                  "series_id long, season int, model string, pool string, idx int, residual double")
+    key = ["driver", "strategy", "stints", "stops"]
+
+    def statistics(df):
+        return {str([r[c] for c in key]): [r[c] for c in boot.STATISTICS] for r in df.collect()}
+
+    for own, sigma in ((pools, 0.0), (None, 1.0)):
+        every = statistics(boot.candidate_intervals(terms, own, costs, n=50, noise_sigma=sigma))
+        apart = statistics(boot.plan_intervals(totals, features, own, costs, n=50, noise_sigma=sigma))
+        assert every.keys() == apart.keys() and len(every) == len(expected)
+        assert np.allclose([every[k] for k in apart], list(apart.values()), atol=1e-6)
+    best = statistics(boot.candidate_intervals(terms.filter("driver = 'AAA'"), pools, costs, n=50, fastest=3))
+    means = sorted(v[0] for v in statistics(boot.candidate_intervals(terms.filter("driver = 'AAA'"), pools, costs, n=50)).values())
+    assert sorted(v[0] for v in best.values())[:3] == means[:3] and len(best) < len(means)
