@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapwise import queries
 from lapwise.keys import RACE, RUN
 from lapwise.operators import models as M
 from lapwise.plans import bootstrap as boot
@@ -163,6 +164,14 @@ def test_segment_totals_equal_laid_out_plans(spark, feats):
         assert totals[tuple(r[c] for c in RUN)] == pytest.approx(r.s + 20.0 * r.stops, abs=1e-9)
 
 
+def test_compared_models_learn_from_one_feature_table(spark, feats, monkeypatch):
+    built = []
+    monkeypatch.setattr(queries, "features_cut", lambda *_: built.append(1) or feats)
+    found = queries.compare_models(spark, "")
+    assert {r["model"] for r in found.collect()} == {"ridge", "boosted"}
+    assert len(built) == 1
+
+
 def test_draws_bounds_and_determinism(spark):
     plans = spark.createDataFrame(
         [(1, 2024, 1, "AAA", [("SOFT", 20), ("HARD", 24)], 1), (1, 2024, 1, "BBB", [("SOFT", 10), ("HARD", 10),
