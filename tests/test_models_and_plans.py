@@ -164,6 +164,17 @@ def test_segment_totals_equal_laid_out_plans(spark, feats):
         assert totals[tuple(r[c] for c in RUN)] == pytest.approx(r.s + 20.0 * r.stops, abs=1e-9)
 
 
+def test_segments_end_with_the_longest_stint_that_needs_them(spark, feats):
+    run = feats.select(*RUN).distinct().orderBy(*RUN).limit(1)
+    stints = [("SOFT", 6), ("HARD", 8)]
+    plans = run.select(*RUN, F.array(*[F.struct(F.lit(c).alias("compound"), F.lit(n).alias("laps")) for c, n in stints]).alias("stints"))
+    laps = scoring.positioned_laps(feats)
+    rows = scoring.plan_stint_rows(plans, laps.select(*RUN, "run_rows").distinct(), ["stints"])
+    sums = scoring.segment_sums(rows, laps.drop("run_rows"), lambda df: df.withColumn("pred_s", F.lit(1.0)))
+    found = {tuple(r) for r in sums.select("k", "compound", "start", "length", "segment_s").collect()}
+    assert found == {(1, "SOFT", 1, n, float(n)) for n in range(1, 7)} | {(2, "HARD", 7, n, float(n)) for n in range(1, 9)}
+
+
 def test_compared_models_learn_from_one_feature_table(spark, feats, monkeypatch):
     built = []
     monkeypatch.setattr(queries, "features_cut", lambda *_: built.append(1) or feats)
