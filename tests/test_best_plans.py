@@ -10,6 +10,7 @@ from lapwise import queries as q
 from lapwise.plans import bootstrap as boot
 from lapwise.plans import optimal
 from lapwise.plans import ranking as rank
+from lapwise.plans import scoring
 
 
 def seconds(run, plan):
@@ -90,3 +91,21 @@ def test_candidates_are_timed_and_simulated_beside_their_run(spark):
     best = statistics(boot.candidate_intervals(terms.filter("driver = 'AAA'"), pools, costs, n=50, fastest=3))
     means = sorted(v[0] for v in statistics(boot.candidate_intervals(terms.filter("driver = 'AAA'"), pools, costs, n=50)).values())
     assert sorted(v[0] for v in best.values())[:3] == means[:3] and len(best) < len(means)
+
+
+def test_plans_laid_over_laps(spark):
+    """Made-up plans over a run of nine laps: one that ends early, one with stints of no or negative laps, one longer than the run, an empty one."""
+    features = spark.createDataFrame([(1, 2024, 3, "AAA", 2 * i, "WET", 7, 20 + i) for i in range(1, 10)],
+                                     "series_id long, season int, round_number int, driver string, lap_number int, compound string, stint int, tyre_life int")
+    plans = [[("SOFT", 3), ("HARD", 4)], [("SOFT", 0), ("HARD", -2), ("SOFT", 2), ("HARD", 6)], [("HARD", 5), ("SOFT", 40)], []]
+    laid = scoring.plan_laps(spark.createDataFrame([(1, 2024, 3, "AAA", p) for p in plans],
+                             "series_id long, season int, round_number int, driver string, stints array<struct<compound:string,laps:int>>"), features)
+    expected = set()
+    for plan in plans:
+        states = [(compound, k, age, True) for k, (compound, n) in enumerate(plan, 1) for age in range(1, n + 1)]
+        for i in range(1, 10):
+            expected.add((str(plan), i, 2 * i, *(states[i - 1] if i <= len(states) else ("WET", 7, 20 + i, False))))
+    found = [(str([tuple(s) for s in r["stints"]]), *r[5:]) for r in laid.collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    # No work on arrays is left for each lap: it is done before the laps are taken apart.
+    assert "lambda" not in laid._jdf.queryExecution().optimizedPlan().toString().split("Generate explode(slice")[0]
