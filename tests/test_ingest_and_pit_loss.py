@@ -5,6 +5,7 @@ import pytest
 from lapwise import queries as q
 from lapwise.keys import LAP, RACE, RUN
 from lapwise.operators import features, ingest, pit_loss, running_order, summaries
+from lapwise.sources.tables import LAP_TIMING, RACE_CALENDAR, WEATHER_SAMPLES
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -41,3 +42,12 @@ def test_matches_duckdb(spark, data_dir, sf, name, sql, key):
     root = f"{data_dir}/{sf}"
     got = getattr(q, name)(spark, root)
     assert_same(got, duck(root, sql), key)
+
+
+def test_laps_of_a_race_are_shuffled_once(spark, capsys):
+    """Latest versions and weather samples are found in the task that a race's laps were dealt to."""
+    tables = [spark.createDataFrame([], schema) for schema in (LAP_TIMING, RACE_CALENDAR, WEATHER_SAMPLES)]
+    ingest.ingest_race_laps(*tables).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Union" in plan
+    assert "Exchange" not in plan.split("Union")[0].split("Window")[-1]
