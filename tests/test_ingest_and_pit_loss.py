@@ -53,7 +53,7 @@ def test_laps_of_a_race_are_shuffled_once(spark, capsys):
     assert "Exchange" not in plan.split("Union")[0].split("Window")[-1]
 
 
-@pytest.mark.parametrize("name", ["estimate_pit_loss"])
+@pytest.mark.parametrize("name", ["estimate_pit_loss", "run_case_report"])
 def test_stop_costs_do_not_read_laps_again(spark, data_dir, name):
     """Laps are read once for all steps of the statistics, so that reading the result opens none of their files."""
     assert getattr(q, name)(spark, f"{data_dir}/sf0.001").inputFiles() == []
